@@ -227,6 +227,11 @@ class RegisterChain:
         self.register_rows = register_rows
         self.chunk_rows = chunk_rows
 
+    def reset(self, keep: tuple[str, ...] = ()) -> None:
+        """Forget built stages (except ``keep``) so they are rebuilt on use."""
+        for name in [k for k in vars(self) if k not in ("register_rows", "chunk_rows", *keep)]:
+            del self.__dict__[name]
+
     def _distinct(self, columns) -> DataFrame:
         return distinct_rows(self.register_rows, "register_rows", [*ROW_KEY, *columns])
 
