@@ -53,9 +53,9 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where jobs write documents and tables: ``regloom.output.dir`` if set,
+    """Where jobs write documents and tables: ``spark.regloom.output.dir`` if set,
     otherwise a fresh folder below the shared checkpoint root."""
-    root = spark.conf.get("regloom.output.dir", None)
+    root = spark.conf.get("spark.regloom.output.dir", None)
     if root:
         return root.rstrip("/")
     return scratch_folder(spark, "output")
