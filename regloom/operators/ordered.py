@@ -44,23 +44,17 @@ def forward_fill(
     pcols = list(partition_cols)
     keyed = df.withColumn(_CHUNK, _chunk_of(order_col, chunk_rows))
 
-    within = (
-        Window.partitionBy(*pcols, _CHUNK)
-        .orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    chunk = Window.partitionBy(*pcols, _CHUNK)
+    within = chunk.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = keyed.select(
         *[F.col(c) for c in keyed.columns if c not in fill_cols],
         *[F.last(c, ignorenulls=True).over(within).alias(c) for c in fill_cols],
+        F.max(order_col).over(chunk).alias("_chunk_end"),
     )
 
-    # Last non-null value of each column in each chunk: one row per chunk.
-    summary = keyed.groupBy(*pcols, _CHUNK).agg(
-        *[
-            F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c)
-            for c in fill_cols
-        ]
-    )
+    # The last row of a chunk holds the chunk's last non-null values; the
+    # summary takes them from the same window pass, one row per chunk.
+    summary = local.filter(F.col(order_col) == F.col("_chunk_end")).select(*pcols, _CHUNK, *fill_cols)
     before = (
         Window.partitionBy(*pcols)
         .orderBy(_CHUNK)
@@ -93,7 +87,13 @@ def ordinal(
     """
     pcols = list(partition_cols)
     keyed = df.withColumn(_CHUNK, _chunk_of(order_cols[0], chunk_rows))
-    counts = keyed.groupBy(*pcols, _CHUNK).agg(F.count(F.lit(1)).alias("_rows"))
+    chunk = Window.partitionBy(*pcols, _CHUNK)
+    local = keyed.select(
+        "*",
+        (F.row_number().over(chunk.orderBy(*order_cols)) - 1).alias("_local"),
+        F.count(F.lit(1)).over(chunk).alias("_rows"),
+    )
+    counts = local.filter(F.col("_local") == 0).select(*pcols, _CHUNK, "_rows")
     before = (
         Window.partitionBy(*pcols)
         .orderBy(_CHUNK)
@@ -102,8 +102,6 @@ def ordinal(
     offsets = counts.select(
         *pcols, _CHUNK, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
-    within = Window.partitionBy(*pcols, _CHUNK).orderBy(*order_cols)
-    local = keyed.withColumn("_local", F.row_number().over(within) - 1)
     joined = local.join(offsets, on=[*pcols, _CHUNK], how="left")
     return joined.select(
         *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name)

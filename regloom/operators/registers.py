@@ -37,6 +37,7 @@ from regloom.functions.parse import (
     is_reserved_name,
 )
 from regloom.operators.ordered import DEFAULT_CHUNK_ROWS, forward_fill as fill_down, ordinal
+from regloom.session import materialize
 from regloom.sources.tables import distinct_rows
 
 SHEET_KEY = ("workbook_id", "sheet")
@@ -74,14 +75,25 @@ def address_groups(filled: DataFrame) -> DataFrame:
     ``size`` sums WIDTH read as a 32-bit integer over every row at that
     address, reserved and later-dropped rows included; ``stride`` is
     ``floor(size / 8)``; ``head`` is the filled REG of the address's first row,
-    even when that is null.
+    even when that is null.  The array notation of ``head`` (``is_array``,
+    ``stem``, ``start``, ``end``) and the parsed ``base`` of the address are
+    computed here, once per address rather than once per row.
     """
     grouped = filled.groupBy(*SHEET_KEY, "addr").agg(
         F.sum(int_text("width")).cast("long").alias("size"),
         F.min_by("reg", "row_no").alias("head"),
     )
     size = F.col("size")
-    return grouped.withColumn("stride", ((size - F.pmod(size, F.lit(8))) / 8).cast("long"))
+    spec = array_spec("head")
+    return grouped.select(
+        "*",
+        ((size - F.pmod(size, F.lit(8))) / 8).cast("long").alias("stride"),
+        spec["is_array"].alias("is_array"),
+        spec["stem"].alias("stem"),
+        spec["start"].alias("start"),
+        spec["end"].alias("end"),
+        base_address("addr").alias("base"),
+    )
 
 
 def attach_address_groups(filled: DataFrame, groups: DataFrame) -> DataFrame:
@@ -90,9 +102,7 @@ def attach_address_groups(filled: DataFrame, groups: DataFrame) -> DataFrame:
         F.col("workbook_id").alias("_g_wb"),
         F.col("sheet").alias("_g_sheet"),
         F.col("addr").alias("_g_addr"),
-        "size",
-        "stride",
-        "head",
+        "size", "stride", "head", "is_array", "stem", "start", "end", "base",
     )
     cond = [
         filled["workbook_id"] == g["_g_wb"],
@@ -105,23 +115,16 @@ def attach_address_groups(filled: DataFrame, groups: DataFrame) -> DataFrame:
 def expand_arrays(sized: DataFrame) -> DataFrame:
     """Repeat array rows once per index ``n`` from start to end, inclusive.
 
-    Adds ``is_array``, ``stem``, ``start``, ``end`` (parsed from ``head``) and
-    ``n``.  Rows that are not arrays, arrays without both bounds and arrays
-    whose start exceeds their end pass once with a null ``n``.
+    Rows that are not arrays, arrays without both bounds and arrays whose
+    start exceeds their end pass once with a null ``n``.
     """
-    spec = sized.withColumn("_spec", array_spec("head")).select(
-        "*",
-        F.col("_spec.is_array").alias("is_array"),
-        F.col("_spec.stem").alias("stem"),
-        F.col("_spec.start").alias("start"),
-        F.col("_spec.end").alias("end"),
-    ).drop("_spec")
     start = F.col("start").cast("long")
     end = F.col("end").cast("long")
     usable = F.col("is_array") & start.isNotNull() & end.isNotNull() & (start <= end)
     block = F.lit(INDEX_BLOCK).cast("long")
-    blocks = spec.withColumn(
-        "_block", F.explode_outer(F.when(usable, F.sequence(F.floor(start / block), F.floor(end / block))))
+    first_block = F.floor(start / block)
+    blocks = sized.withColumn(
+        "_block", F.explode_outer(F.when(usable, F.sequence(first_block, F.floor(end / block))))
     )
     first = F.greatest(start, F.col("_block") * block)
     last = F.least(end, F.col("_block") * block + block - 1)
@@ -146,7 +149,7 @@ def place_elements(usable: DataFrame) -> DataFrame:
     distance from start) and ``<stem>_<n>``; plain rows keep their filled text.
     """
     n = F.col("n").cast("long")
-    offset = F.try_add(base_address("addr"), F.try_multiply(n, F.col("stride")))
+    offset = F.try_add(F.col("base"), F.try_multiply(n, F.col("stride")))
     return usable.select(
         "*",
         F.when(F.col("is_array"), hex_text(offset)).otherwise(F.col("addr")).alias("address"),
@@ -217,28 +220,42 @@ def group_registers(surviving: DataFrame, heads: DataFrame) -> DataFrame:
 class RegisterChain:
     """Lazily built stages of the register chain for one set of register rows.
 
-    Every stage is a DataFrame; queries pick the stage they report.  Nothing
-    runs until a stage is acted on, and Spark reuses shared exchanges when a
-    plan refers to one stage twice.
+    Every stage is a DataFrame; queries pick the stage they report.  Three
+    stages feed several later ones: the filled rows (sizes and the rows
+    themselves), the surviving fields (registers, fields, checks) and the
+    register heads.  With ``materialize`` (the default) each of them is
+    written as Parquet into the session's shared checkpoint folder when first
+    used and read back, so its work is done once, later plans stay short,
+    and a lost executor costs a re-read rather than a recomputation.
     """
 
-    def __init__(self, register_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS):
+    def __init__(
+        self,
+        register_rows: DataFrame,
+        chunk_rows: int = DEFAULT_CHUNK_ROWS,
+        materialize: bool = True,
+    ):
         """``register_rows`` as read; copies are reduced to one row per key here."""
         self.register_rows = register_rows
         self.chunk_rows = chunk_rows
+        self.materialize = materialize
 
     def reset(self, keep: tuple[str, ...] = ()) -> None:
         """Forget built stages (except ``keep``) so they are rebuilt on use."""
-        for name in [k for k in vars(self) if k not in ("register_rows", "chunk_rows", *keep)]:
+        fixed = ("register_rows", "chunk_rows", "materialize", *keep)
+        for name in [k for k in vars(self) if k not in fixed]:
             del self.__dict__[name]
 
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.materialize else df
+
     def _distinct(self, columns) -> DataFrame:
         return distinct_rows(self.register_rows, "register_rows", [*ROW_KEY, *columns])
 
     @cached_property
     def filled(self) -> DataFrame:
         """Filled rows without descriptions, as the rest of the chain reads them."""
-        return forward_fill(self._distinct(CHAIN_COLUMNS), self.chunk_rows, CHAIN_COLUMNS)
+        return self._kept(forward_fill(self._distinct(CHAIN_COLUMNS), self.chunk_rows, CHAIN_COLUMNS), "filled")
 
     @cached_property
     def filled_with_description(self) -> DataFrame:
@@ -267,7 +284,7 @@ class RegisterChain:
 
     @cached_property
     def surviving(self) -> DataFrame:
-        return drop_reserved(self.placed)
+        return self._kept(drop_reserved(self.placed), "surviving")
 
     @cached_property
     def fields(self) -> DataFrame:
@@ -275,7 +292,7 @@ class RegisterChain:
 
     @cached_property
     def heads(self) -> DataFrame:
-        return register_heads(self.surviving, self.chunk_rows)
+        return self._kept(register_heads(self.surviving, self.chunk_rows), "heads")
 
     @cached_property
     def registers(self) -> DataFrame:

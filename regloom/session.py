@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: ANSI semantics, AQE with skew-join splitting and
 # runtime broadcast of small sides, UTC timestamps.
@@ -59,3 +59,15 @@ def output_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     return scratch_folder(spark, "output")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh shared folder and read it back.
+
+    This cuts the lineage like a checkpoint: later plans start from the
+    written files, and a lost executor costs a re-read.  Parquet keeps the
+    intermediate columnar and compressed.
+    """
+    path = scratch_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
