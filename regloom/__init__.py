@@ -16,3 +16,12 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside Python workers (file decoding in ``mapInArrow``,
+# the streaming batch function) are shipped with the task by value, so
+# executors need not have the package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
