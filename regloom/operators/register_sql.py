@@ -127,3 +127,12 @@ FROM heads h JOIN surviving s
   ON s.workbook_id = h.workbook_id AND s.sheet = h.sheet AND s.element_reg = h.reg
 GROUP BY ALL
 """
+
+ACCESS_TYPE_SQL = f"SELECT DISTINCT attribute, {ACCESS_SQL} AS access FROM register_rows WHERE attribute IS NOT NULL"
+
+BASE_ADDRESS_SQL = f"SELECT DISTINCT addr, {base_address_sql('addr')} AS base FROM register_rows WHERE addr IS NOT NULL"
+
+BIT_OFFSET_SQL = """
+SELECT DISTINCT bit, NULLIF(regexp_extract(bit, '\\[(?:[0-9]+:)?([0-9]+)\\]', 1), '') AS bit_offset
+FROM register_rows WHERE bit IS NOT NULL
+"""
