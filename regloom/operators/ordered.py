@@ -34,38 +34,44 @@ def forward_fill(
     order_col: str,
     fill_cols: Sequence[str],
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    copies: bool = False,
 ) -> DataFrame:
     """Replace each null in ``fill_cols`` by the nearest earlier non-null value.
 
     Earlier means a smaller ``order_col`` within the same ``partition_cols``
-    group; values never flow between groups.  ``order_col`` must be a unique
-    integer within a group.  Output columns keep the input order.
+    group; values never flow between groups.  ``order_col`` must be an
+    integer.  It must be unique within a group, unless ``copies`` is set:
+    then rows sharing an order value are exact copies and one of them is
+    kept.  Output columns keep the input order.
+
+    The rows are shuffled once, by chunk.  The value each chunk inherits
+    comes from a separate aggregate of the last non-null value per chunk,
+    reduced map-side, then carried across the chunks of a group.
     """
     pcols = list(partition_cols)
     keyed = df.withColumn(_CHUNK, _chunk_of(order_col, chunk_rows))
 
-    chunk = Window.partitionBy(*pcols, _CHUNK)
-    within = chunk.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = keyed.select(
-        *[F.col(c) for c in keyed.columns if c not in fill_cols],
-        *[F.last(c, ignorenulls=True).over(within).alias(c) for c in fill_cols],
-        F.max(order_col).over(chunk).alias("_chunk_end"),
-    )
-
-    # The last row of a chunk holds the chunk's last non-null values; the
-    # summary takes them from the same window pass, one row per chunk.
-    summary = local.filter(F.col(order_col) == F.col("_chunk_end")).select(*pcols, _CHUNK, *fill_cols)
-    before = (
-        Window.partitionBy(*pcols)
-        .orderBy(_CHUNK)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    order = F.col(order_col)
+    summary = keyed.groupBy(*pcols, _CHUNK).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in fill_cols]
     )
+    before = Window.partitionBy(*pcols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *pcols,
         _CHUNK,
         *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in fill_cols],
     )
 
+    chunk = Window.partitionBy(*pcols, _CHUNK).orderBy(order_col)
+    within = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = keyed.select(
+        *[F.col(c) for c in keyed.columns if c not in fill_cols],
+        *[F.last(c, ignorenulls=True).over(within).alias(c) for c in fill_cols],
+        *([F.lag(order_col).over(chunk).alias("_prev")] if copies else []),
+    )
+    if copies:
+        local = local.filter(F.col("_prev").isNull() | (F.col("_prev") != order))
+
     joined = local.join(carry, on=[*pcols, _CHUNK], how="left")
     filled = {c: F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) for c in fill_cols}
     return joined.select(*[filled.get(c, F.col(c)) for c in df.columns])

@@ -61,12 +61,14 @@ def forward_fill(
 ) -> DataFrame:
     """Fill each null cell of a register sheet with the nearest value above.
 
-    ``register_rows`` holds one row per (workbook_id, sheet, row_no).  Filling
-    covers every sheet column in ``columns`` and crosses register boundaries;
-    empty strings are values and stay.  Sheets never fill one another.
+    Rows sharing (workbook_id, sheet, row_no) are exact copies; one is kept,
+    inside the fill's own pass.  Filling covers every sheet column in
+    ``columns`` and crosses register boundaries; empty strings are values and
+    stay.  Sheets never fill one another.
     """
-    rows = register_rows.select(*ROW_KEY, *columns)
-    return fill_down(rows, SHEET_KEY, "row_no", columns, chunk_rows)
+    keys = F.col("workbook_id").isNotNull() & F.col("sheet").isNotNull() & F.col("row_no").isNotNull()
+    rows = register_rows.select(*ROW_KEY, *columns).filter(keys)
+    return fill_down(rows, SHEET_KEY, "row_no", columns, chunk_rows, copies=True)
 
 
 def address_groups(filled: DataFrame) -> DataFrame:
@@ -255,12 +257,12 @@ class RegisterChain:
     @cached_property
     def filled(self) -> DataFrame:
         """Filled rows without descriptions, as the rest of the chain reads them."""
-        return self._kept(forward_fill(self._distinct(CHAIN_COLUMNS), self.chunk_rows, CHAIN_COLUMNS), "filled")
+        return self._kept(forward_fill(self.register_rows, self.chunk_rows, CHAIN_COLUMNS), "filled")
 
     @cached_property
     def filled_with_description(self) -> DataFrame:
         """Filled rows including the description column."""
-        return forward_fill(self._distinct(FILL_COLUMNS), self.chunk_rows, FILL_COLUMNS)
+        return forward_fill(self.register_rows, self.chunk_rows, FILL_COLUMNS)
 
     @cached_property
     def groups(self) -> DataFrame:
