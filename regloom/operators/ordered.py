@@ -94,12 +94,9 @@ def ordinal(
     pcols = list(partition_cols)
     keyed = df.withColumn(_CHUNK, _chunk_of(order_cols[0], chunk_rows))
     chunk = Window.partitionBy(*pcols, _CHUNK)
-    local = keyed.select(
-        "*",
-        (F.row_number().over(chunk.orderBy(*order_cols)) - 1).alias("_local"),
-        F.count(F.lit(1)).over(chunk).alias("_rows"),
-    )
-    counts = local.filter(F.col("_local") == 0).select(*pcols, _CHUNK, "_rows")
+    local = keyed.select("*", (F.row_number().over(chunk.orderBy(*order_cols)) - 1).alias("_local"))
+    # Rows per chunk from a plain count, reduced map-side, not from the window.
+    counts = keyed.groupBy(*pcols, _CHUNK).agg(F.count(F.lit(1)).alias("_rows"))
     before = (
         Window.partitionBy(*pcols)
         .orderBy(_CHUNK)
