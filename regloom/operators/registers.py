@@ -334,3 +334,8 @@ class RegisterChain:
     def register_counts(self) -> DataFrame:
         """Number of registers per (workbook_id, sheet)."""
         return self.heads.groupBy(*SHEET_KEY).agg(F.count(F.lit(1)).alias("n_registers"))
+
+    @cached_property
+    def field_counts(self) -> DataFrame:
+        """Number of surviving fields (rows of ``register_fields``) per (workbook_id, sheet)."""
+        return self.surviving.groupBy(*SHEET_KEY).agg(F.count(F.lit(1)).alias("n_fields"))

@@ -259,16 +259,27 @@ class CorpusAnalysis:
             F.count(F.when(F.col("severity") == "error", 1)).alias("n_errors"),
             F.count(F.when(F.col("severity") == "warning", 1)).alias("n_warnings"),
         )
-        blocks = self.attached.groupBy("workbook_id").agg(
-            F.count(F.lit(1)).alias("n_blocks"), F.sum(F.size("registers")).alias("n_registers")
+        # Registers and fields are counted per sheet first (small, reduced
+        # map-side) and summed over the blocks that name each sheet, rather
+        # than building register lists or joining every field to its block.
+        per_sheet = (
+            self.register_counts.join(self.chain.field_counts, on=["workbook_id", "sheet"], how="full")
+            .withColumnRenamed("workbook_id", "_s_wb")
+        )
+        b = self.blocks
+        per_block = b.join(
+            per_sheet, on=[b["workbook_id"] == per_sheet["_s_wb"], b["name"] == per_sheet["sheet"]], how="left"
+        )
+        blocks = per_block.groupBy("workbook_id").agg(
+            F.count(F.lit(1)).alias("n_blocks"),
+            F.sum(F.coalesce("n_registers", F.lit(0))).alias("n_registers"),
+            F.sum(F.coalesce("n_fields", F.lit(0))).alias("n_fields"),
         )
-        fields = self.memory_map_fields.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("n_fields"))
         ok = self.converted.withColumn("_ok", F.lit(True))
         s = (
             self.workbooks.join(ok, on="workbook_id", how="left")
             .join(d, on="workbook_id", how="left")
             .join(blocks, on="workbook_id", how="left")
-            .join(fields, on="workbook_id", how="left")
         )
         converted = F.coalesce(F.col("_ok"), F.lit(False))
 
