@@ -7,6 +7,10 @@ import xml.etree.ElementTree as ET
 import pytest
 from builders import ADDRESS_HEADER, REGISTER_HEADER, VENDOR_HEADER, corpus_from_workbooks, golden_workbook
 
+from oracle import assert_same, duck
+
+from regloom.operators.validate_sql import VALIDATE_WORKBOOKS_SQL
+from regloom.plans import queries as q
 from regloom.plans.analysis import CorpusAnalysis
 
 IPXACT_NS = "http://www.accellera.org/XMLSchema/IPXACT/1685-2014"
@@ -109,3 +113,9 @@ def test_golden_document_structure(analysis):
     assert irq.findtext("ipxact:modifiedWriteValue", namespaces=ns) == "oneToClear"
     assert irq.find("ipxact:readAction", ns) is None
     assert blocks[1].findall("ipxact:register", ns) == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rules_match_sql_on_corpus(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    assert_same(q.validate_workbooks(spark, folder), duck(folder, VALIDATE_WORKBOOKS_SQL))
