@@ -82,3 +82,49 @@ SELECT DISTINCT workbook_id, rule,
 FROM rules
 WHERE workbook_id IN (SELECT workbook_id FROM wb)
 """
+
+# The rules above, kept as a named step for statements that build on them.
+_DIAGNOSTICS_CTE = VALIDATE_WORKBOOKS_SQL.replace(
+    ")\nSELECT DISTINCT workbook_id, rule,\n       CASE",
+    "),\ndiagnostics AS (SELECT DISTINCT workbook_id, rule,\n       CASE",
+).rstrip() + """),
+converted AS (
+  SELECT workbook_id FROM wb
+  WHERE workbook_id NOT IN (SELECT workbook_id FROM diagnostics WHERE severity = 'error')
+),
+converted_blocks AS (
+  SELECT a.workbook_id, CAST(a.row_no AS BIGINT) AS block_no, a.block, d."offset" AS base_address
+  FROM (SELECT DISTINCT * FROM address_rows) d
+  JOIN ar a ON a.workbook_id = d.workbook_id AND a.row_no = d.row_no
+  WHERE a.workbook_id IN (SELECT workbook_id FROM converted)
+)
+"""
+
+MEMORY_MAP_FIELDS_SQL = _DIAGNOSTICS_CTE + """
+SELECT b.workbook_id, b.block_no, b.block, b.base_address, f.row_no, f.n, f.reg, f.reg_no,
+       f.address_offset, f.size, f.field, f.bit_offset, f.bit_width, f.access,
+       f.modified_write_value, f.read_action, f.reset
+FROM converted_blocks b
+JOIN register_fields f ON f.workbook_id = b.workbook_id AND f.sheet = b.block
+"""
+
+WORKBOOK_STATUS_SQL = _DIAGNOSTICS_CTE + """,
+per_block AS (
+  SELECT a.workbook_id,
+    (SELECT count(*) FROM heads h WHERE h.workbook_id = a.workbook_id AND h.sheet = a.block) AS n_registers,
+    (SELECT count(*) FROM register_fields f WHERE f.workbook_id = a.workbook_id AND f.sheet = a.block) AS n_fields
+  FROM ar a
+),
+counts AS (
+  SELECT workbook_id, count(*) AS n_blocks, sum(n_registers) AS n_registers, sum(n_fields) AS n_fields
+  FROM per_block GROUP BY workbook_id
+)
+SELECT w.workbook_id,
+  CASE WHEN w.workbook_id IN (SELECT workbook_id FROM converted) THEN 'converted' ELSE 'rejected' END AS status,
+  (SELECT count(*) FROM diagnostics d WHERE d.workbook_id = w.workbook_id AND d.severity = 'error') AS n_errors,
+  (SELECT count(*) FROM diagnostics d WHERE d.workbook_id = w.workbook_id AND d.severity = 'warning') AS n_warnings,
+  CASE WHEN w.workbook_id IN (SELECT workbook_id FROM converted) THEN coalesce(c.n_blocks, 0) END AS n_blocks,
+  CASE WHEN w.workbook_id IN (SELECT workbook_id FROM converted) THEN coalesce(c.n_registers, 0) END AS n_registers,
+  CASE WHEN w.workbook_id IN (SELECT workbook_id FROM converted) THEN coalesce(c.n_fields, 0) END AS n_fields
+FROM wb w LEFT JOIN counts c ON c.workbook_id = w.workbook_id
+"""

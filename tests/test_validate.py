@@ -9,7 +9,7 @@ from builders import ADDRESS_HEADER, REGISTER_HEADER, VENDOR_HEADER, corpus_from
 
 from oracle import assert_same, duck
 
-from regloom.operators.validate_sql import VALIDATE_WORKBOOKS_SQL
+from regloom.operators.validate_sql import MEMORY_MAP_FIELDS_SQL, VALIDATE_WORKBOOKS_SQL, WORKBOOK_STATUS_SQL
 from regloom.plans import queries as q
 from regloom.plans.analysis import CorpusAnalysis
 
@@ -115,7 +115,15 @@ def test_golden_document_structure(analysis):
     assert blocks[1].findall("ipxact:register", ns) == []
 
 
+CORPUS_CASES = [
+    (q.validate_workbooks, VALIDATE_WORKBOOKS_SQL),
+    (q.workbook_status, WORKBOOK_STATUS_SQL),
+    (q.memory_map_fields, MEMORY_MAP_FIELDS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CORPUS_CASES, ids=[c[0].__name__ for c in CORPUS_CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_rules_match_sql_on_corpus(spark, data_dir, scale):
+def test_matches_sql_on_corpus(spark, data_dir, scale, query, sql):
     folder = f"{data_dir}/{scale}"
-    assert_same(q.validate_workbooks(spark, folder), duck(folder, VALIDATE_WORKBOOKS_SQL))
+    assert_same(query(spark, folder), duck(folder, sql))
