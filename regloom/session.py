@@ -31,25 +31,45 @@ def build_session(master: str = "local[*]", app: str = "regloom", **conf: str) -
     return builder.getOrCreate()
 
 
+# Folders made by this process and not yet released.
+_made: list[str] = []
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
-    Raises when neither is set, since lineage must be cut into a folder that
-    every executor can reach.
+    Taken from ``spark.checkpoint.dir``, otherwise from the context's
+    checkpoint folder.  Raises when neither is set, since lineage must be cut
+    into a folder that every executor can reach.  The setting is only read:
+    each call returns the same folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run below the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/regloom/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/regloom/{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the scratch folders this process has made since the last call.
+
+    Call it when the results built on them have been written or read;
+    DataFrames that still refer to them can no longer be computed afterwards.
+    Returns how many folders were deleted.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    deleted = 0
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        deleted += bool(path.getFileSystem(conf).delete(path, True))
+    return deleted
 
 
 def output_root(spark: SparkSession) -> str:
@@ -58,7 +78,7 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.regloom.output.dir", None)
     if root:
         return root.rstrip("/")
-    return scratch_folder(spark, "output")
+    return f"{checkpoint_root(spark)}/regloom/output-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
