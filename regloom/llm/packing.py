@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regloom.llm.subwords import SubwordEncoder
+from regloom.llm.subwords import worker_encoder
 from regloom.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -124,7 +124,7 @@ def token_pieces(
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = SubwordEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         end = np.array([end_id], dtype="<u4")
         for batch in batches:
             rows = []

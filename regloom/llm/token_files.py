@@ -35,7 +35,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regloom.llm.subwords import SubwordEncoder
+from regloom.llm.subwords import worker_encoder
 from regloom.session import scratch_folder
 
 MAGIC = b"TOKENS\x00\x01"
@@ -155,7 +155,7 @@ def write_tokens(
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = SubwordEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         end = np.array([end_id], dtype="<u4")
         store, root = _store(f"{folder}/data")
         ids: list[int] = []
@@ -224,7 +224,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.parquet(f"{folder}/manifest").select(
         "file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before")
     )
-    read = files.repartition("file").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    read = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
     return read.withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63))))
 
 

@@ -18,7 +18,7 @@ SCHEMA = "doc_id long, text string, start string"
 ODD_TEXTS = [
     None, "", " ", "\n", "  two  spaces ", " lead", "trail ", "a\nb", "a \nb", "a\n b", "a\n\nb,", "tab\tin\t side",
     "don't, we've. 'S", "Ünïcode Straße, éa", "é ́x", "no break 　wide", "<|endoftext|> x<|endoftext|>",
-    "12 345.6 7,8 a1b2", "emoji 👍🏽 ok", "x\x1c y \x85z", "..., !! ?", "A" * 500, "Ω.\nΣ. ΑΣ,", "\r\n line\r\nend",
+    "12 345.6 7,8 a1b2", "emoji 👍🏽 ok", "x\x1c y \x85z", "..., !! ?", "A" * 500, "Ω.\nΣ. ΑΣ,", "İstanbul Å 각 ǅ ŉ ﬁn ªb", "\r\n line\r\nend",
 ]
 
 
