@@ -57,6 +57,8 @@ class VantageTree:
         it falls into, for a first set of neighbours, then through the rest.
         """
         k = min(k, len(self.points))
+        # Rounding may move a squared distance by about so much.
+        slack = 1e-12 * float((self.points**2).sum(axis=1).max())
         best = np.full((len(queries), k), np.inf)
         rows = np.full((len(queries), k), -1)
 
@@ -84,11 +86,11 @@ class VantageTree:
                 inside = far <= (inner + outer) / 2
                 goes_near, goes_rest = inside, ~inside
             else:
-                reach = np.sqrt(best[active].max(axis=1)) / relax
+                reach = np.sqrt(best[active].max(axis=1) + slack) / relax
                 goes_near, goes_rest = far - inner <= reach, None
             visit(near, active[goes_near], 2 * number, first)
             if not first:
-                reach = np.sqrt(best[active].max(axis=1)) / relax
+                reach = np.sqrt(best[active].max(axis=1) + slack) / relax
                 goes_rest = outer - far <= reach
             visit(rest, active[goes_rest], 2 * number + 1, first)
 
@@ -135,10 +137,10 @@ def nearest_neighbours(
     dealt = (
         known.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).distinct()
         .withColumn("shard", F.pmod(F.xxhash64("v"), F.lit(shards)))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
     )
-    asking = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).cast("long")
+    asking = asked.distinct().withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(
+        "shard", F.expr(f"explode(sequence(0L, {shards - 1}L))")
     )
 
     def run(points: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
