@@ -135,7 +135,7 @@ def nearest_neighbours(
 
     same = Window.partitionBy("v").orderBy("id")
     dealt = (
-        known.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).distinct()
+        known.distinct().withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
         .withColumn("shard", F.pmod(F.xxhash64("v"), F.lit(shards)))
         .withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
     )

@@ -32,6 +32,9 @@ END_ID = 0
 #: Parts into which pieces of one length are split while they are numbered.
 RANK_PARTS = 256
 
+#: Tokens that a task gathers before it passes them on.
+BATCH_TOKENS = 1 << 19
+
 _PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -126,18 +129,27 @@ def token_pieces(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = worker_encoder(tokenizer)
         end = np.array([end_id], dtype="<u4")
+        rows, held = [], 0
+
+        def frame() -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
+
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["id"], batch["text"]):
                 ids = np.concatenate([encoder.encode(text), end])
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part), *([part] if with_ids else [])))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
+                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part), *([part.view("<i4")] if with_ids else [])))
+                held += len(ids)
+                if held > BATCH_TOKENS:
+                    yield frame()
+                    rows, held = [], 0
+        if rows:
+            yield frame()
 
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = picked.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, {_PIECE}" + ", ids array<long>" * with_ids
+    schema = f"id {kind}, {_PIECE}" + ", ids array<int>" * with_ids
     return picked.mapInPandas(run, schema).withColumnRenamed("id", id_col)
 
 

@@ -16,7 +16,7 @@ import tokenizers
 from tokenizers import Tokenizer
 
 #: Distinct words whose ids are kept at a time; it bounds the memory of a worker.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 600_000
 LONGEST_KEPT = 64
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
