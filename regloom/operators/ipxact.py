@@ -2,8 +2,9 @@
 
 A document is built from flat tables, never from one nested value: every
 element becomes a line keyed by its place in the tree,
-``(section, block_no, reg_no, row_no, n)``.  Sorting the lines of a workbook
-by that key gives the document, so a writer can stream it from a sort that
+``(section, block_no, part, reg_no, place, row_no, n)``.  Sorting the lines of a workbook
+by that key gives the document (``part`` and ``place`` put the opening line
+of a block or register before its content and the closing line behind it), so a writer can stream it from a sort that
 spills instead of holding the whole tree in memory.
 
 Element order and content follow the schema: component -> memoryMaps ->
@@ -34,7 +35,8 @@ COMPONENT_OPEN = (
 )
 DOCUMENT_CLOSE = "</ipxact:memoryMap></ipxact:memoryMaps></ipxact:component>"
 
-_LAST = 2**31 - 1  # sorts after every register number and row
+# Parts of a block and places in a register, in document order.
+_OPEN, _CONTENT, _CLOSE = 0, 1, 2
 
 
 def escape(c: Column) -> Column:
@@ -58,14 +60,16 @@ def _line(*parts: Column | str) -> Column:
     return F.concat_ws("", *cols)
 
 
-def _key(section: int, block_no, reg_no, row_no, n) -> Column:
+def _key(section: int, block_no=0, part=_OPEN, reg_no=0, place=_OPEN, row_no=0, n=0) -> Column:
     def c(v, t):
         return v.cast(t) if isinstance(v, Column) else F.lit(v).cast(t)
 
     return F.struct(
         c(section, "int").alias("section"),
         c(block_no, "long").alias("block_no"),
+        c(part, "int").alias("part"),
         c(reg_no, "int").alias("reg_no"),
+        c(place, "int").alias("place"),
         c(row_no, "long").alias("row_no"),
         c(n, "int").alias("n"),
     )
@@ -83,7 +87,7 @@ def document_lines(
     """
     head = headers.select(
         "workbook_id",
-        _key(0, 0, 0, 0, 0).alias("key"),
+        _key(0).alias("key"),
         _line(
             COMPONENT_OPEN,
             leaf("vendor", "vendor"),
@@ -94,10 +98,10 @@ def document_lines(
             leaf("name", "name"),
         ).alias("line"),
     )
-    tail = headers.select("workbook_id", _key(2, 0, 0, 0, 0).alias("key"), F.lit(DOCUMENT_CLOSE).alias("line"))
+    tail = headers.select("workbook_id", _key(2).alias("key"), F.lit(DOCUMENT_CLOSE).alias("line"))
     block_open = blocks.select(
         "workbook_id",
-        _key(1, F.col("block_no"), -1, 0, 0).alias("key"),
+        _key(1, F.col("block_no"), _OPEN).alias("key"),
         _line(
             "<ipxact:addressBlock>",
             leaf("name", "name"),
@@ -108,12 +112,12 @@ def document_lines(
     )
     block_close = blocks.select(
         "workbook_id",
-        _key(1, F.col("block_no"), _LAST, 0, 0).alias("key"),
+        _key(1, F.col("block_no"), _CLOSE).alias("key"),
         F.lit("</ipxact:addressBlock>").alias("line"),
     )
     reg_open = block_registers.select(
         "workbook_id",
-        _key(1, F.col("block_no"), F.col("reg_no"), -1, 0).alias("key"),
+        _key(1, F.col("block_no"), _CONTENT, F.col("reg_no"), _OPEN).alias("key"),
         _line(
             "<ipxact:register>",
             leaf("name", "reg"),
@@ -123,12 +127,12 @@ def document_lines(
     )
     reg_close = block_registers.select(
         "workbook_id",
-        _key(1, F.col("block_no"), F.col("reg_no"), _LAST, 0).alias("key"),
+        _key(1, F.col("block_no"), _CONTENT, F.col("reg_no"), _CLOSE).alias("key"),
         F.lit("</ipxact:register>").alias("line"),
     )
     fields = block_fields.select(
         "workbook_id",
-        _key(1, F.col("block_no"), F.col("reg_no"), F.col("row_no"), F.col("n")).alias("key"),
+        _key(1, F.col("block_no"), _CONTENT, F.col("reg_no"), _CONTENT, F.col("row_no"), F.col("n")).alias("key"),
         _line(
             "<ipxact:field>",
             leaf("name", "field"),

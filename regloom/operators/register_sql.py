@@ -85,7 +85,7 @@ usable AS (
 ),
 placed AS (
   SELECT *,
-    CASE WHEN is_array THEN {hex_sql(base_address_sql("addr") + " + n * stride")} ELSE addr END AS address,
+    CASE WHEN is_array THEN {hex_sql(base_address_sql("addr") + " + n * COALESCE(stride, 0)")} ELSE addr END AS address,
     CASE WHEN is_array THEN stem || '_' || CAST(n AS VARCHAR) ELSE reg END AS element_reg
   FROM usable
 ),

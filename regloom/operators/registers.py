@@ -149,9 +149,10 @@ def place_elements(usable: DataFrame) -> DataFrame:
 
     Array elements get ``base + n * stride`` in hex (the index itself, not its
     distance from start) and ``<stem>_<n>``; plain rows keep their filled text.
+    An address without any integer width has size 0, so its elements share the base.
     """
     n = F.col("n").cast("long")
-    offset = F.try_add(F.col("base"), F.try_multiply(n, F.col("stride")))
+    offset = F.try_add(F.col("base"), F.try_multiply(n, F.coalesce("stride", F.lit(0))))
     return usable.select(
         "*",
         F.when(F.col("is_array"), hex_text(offset)).otherwise(F.col("addr")).alias("address"),

@@ -30,11 +30,6 @@ class CorpusAnalysis:
         self.corpus = corpus
         self.chain = RegisterChain(corpus.register_rows, chunk_rows)
 
-    def reset(self) -> None:
-        """Forget built tables so they are rebuilt from the current chain."""
-        for name in [k for k in vars(self) if k not in ("corpus", "chain")]:
-            del self.__dict__[name]
-
     # -- inputs, one row per key -------------------------------------------
 
     @cached_property

@@ -8,15 +8,16 @@ the session settings or ``DEFAULT_CORPUS_ROOT``.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regloom.operators.registers import RegisterChain
-from regloom.plans import convert as C
 from regloom.plans.analysis import CorpusAnalysis
-from regloom.session import output_root
+from regloom.session import materialize, output_root
 from regloom.sources import files as S
-from regloom.sources.ipxact_sink import write_documents
+from regloom.sources.ipxact_sink import read_documents, write_documents
 from regloom.sources.tables import read_corpus, read_table
 
 # The folder uploads are listed under; workbook ids are paths below it.
@@ -25,6 +26,9 @@ DEFAULT_CORPUS_ROOT = "file:/data/regmaps/"
 # Default cutoff of the incremental conversion: versions after it are new.
 DEFAULT_CUTOFF = "2026-01-01 00:00:00"
 
+# Between a workbook id and its version.
+_SEP = "\u0000"
+
 STATUS_SCHEMA = "workbook_id string, path string, modification_time timestamp, status string, n_registers long"
 
 
@@ -111,9 +115,9 @@ def file_status(versions: DataFrame, records: DataFrame, analysis: CorpusAnalysi
 
 def convert_files(files: DataFrame, root: str, out_dir: str, replace: str = "all") -> dict[str, str]:
     """Convert the current version of each file: documents, diagnostics, status."""
-    versions = S.latest_contents(files, root)
-    records = S.decode_records(versions).checkpoint(eager=True)
-    analysis = C.checkpoint_chain(_file_analysis(records))
+    versions = S.latest_workbook_files(files, root)
+    records = materialize(S.decode_records(S.latest_contents(files, root)), "records")
+    analysis = _file_analysis(records)
     paths = {
         "diagnostics": f"{out_dir}/diagnostics",
         "documents": f"{out_dir}/documents",
@@ -134,57 +138,77 @@ def convert_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 # -- incremental conversion ------------------------------------------------------
 
 
-def _newest_per_workbook(status: DataFrame) -> DataFrame:
+def _newest_per_workbook(checked: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct("path", "modification_time", "status", "n_registers"), "modification_time")
-    return status.groupBy("workbook_id").agg(newest.alias("_s")).select(
+    return checked.groupBy("workbook_id").agg(newest.alias("_s")).select(
         "workbook_id", "_s.path", "_s.modification_time", "_s.status", "_s.n_registers"
     )
 
 
+def read_checked(spark: SparkSession, status_path: str) -> DataFrame:
+    """Outcome of every version checked so far; no rows before the first run.
+
+    Only a missing folder counts as no rows.  Any other failure to read it is raised.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status_path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], STATUS_SCHEMA)
+    return spark.read.schema(f"{STATUS_SCHEMA}, run string").parquet(status_path).drop("run")
+
+
+def read_status(spark: SparkSession, status_path: str) -> DataFrame:
+    """The status table: the outcome of each workbook's newest version."""
+    return _newest_per_workbook(read_checked(spark, status_path))
+
+
+def read_current_documents(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(workbook_id, xml)`` of the workbooks whose newest version was converted."""
+    current = read_status(spark, f"{out_dir}/status").where("status = 'converted'")
+    return read_documents(spark, f"{out_dir}/documents").join(current, "workbook_id", "left_semi")
+
+
 def merge_versions(
     files: DataFrame, root: str, status_path: str, out_dir: str, after=None, run: str = "all"
 ) -> DataFrame:
-    """Convert versions newer than the status table holds and merge them in.
+    """Check versions that no earlier run has checked and merge their outcomes in.
 
     ``after`` limits the run to versions after that time (all when None).
-    Only versions newer than a workbook's row in the status table are
-    converted; their documents replace older ones and the merge keeps the
-    newest row per workbook.  Their diagnostics are added under the ``run``
-    label, replacing what an earlier attempt of the same run wrote.  Running
-    again with the same input therefore changes nothing.
+    Every new version is checked and gets diagnostics, late ones as well.
+    Documents are written for versions that are the newest of their workbook.
+    Each run adds parts of its own, labelled ``run``, and the outcomes come
+    last: a run that was stopped leaves the earlier ones as they are, and
+    replaces its own parts when it is repeated.
     """
     spark = files.sparkSession
     candidates = files if after is None else files.filter(F.col("modification_time") > F.lit(after).cast("timestamp"))
-    versions = S.latest_contents(candidates, root)
-    current = read_status(spark, status_path)
-    known = current.select("workbook_id", F.col("modification_time").alias("_known"))
-    fresh = versions.join(known, on="workbook_id", how="left").filter(
-        F.col("_known").isNull() | (F.col("modification_time") > F.col("_known"))
-    ).drop("_known")
-    fresh = fresh.checkpoint(eager=True)
+    checked = read_checked(spark, status_path)
+    key = ["path", "modification_time"]
+    fresh = materialize(candidates.select(*key).distinct().join(checked.select(*key), key, "left_anti"), "new-versions")
     if fresh.isEmpty():
-        return current
-    records = S.decode_records(fresh).checkpoint(eager=True)
-    analysis = C.checkpoint_chain(_file_analysis(records))
-    write_documents(analysis.document_lines, f"{out_dir}/documents", replace="touched")
-    diagnostics = file_diagnostics(records, analysis).join(
-        fresh.select("workbook_id", "modification_time"), on="workbook_id"
-    ).withColumn("run", F.lit(run))
-    diagnostics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(
-        f"{out_dir}/diagnostics"
-    )
-    merged = _newest_per_workbook(current.unionByName(file_status(fresh, records, analysis)))
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(status_path)
-    return spark.read.parquet(status_path)
-
-
-def read_status(spark: SparkSession, status_path: str) -> DataFrame:
-    """The status table, or an empty one before the first run."""
-    try:
-        return spark.read.schema(STATUS_SCHEMA).parquet(status_path)
-    except Exception:
-        return spark.createDataFrame([], STATUS_SCHEMA)
+        return _newest_per_workbook(checked)
+    # Each version is a workbook of its own while it is checked.
+    name = S.workbook_id(F.col("path"), root)
+    version = F.concat_ws(_SEP, name, F.unix_micros("modification_time"))
+    contents = S.distinct_versions(candidates.join(fresh, key, "left_semi"))
+    records = materialize(S.decode_records(contents.select(version.alias("workbook_id"), "content")), "records")
+    analysis = _file_analysis(records)
+    versions = fresh.withColumn("workbook_id", version)
+    outcomes = materialize(file_status(versions, records, analysis).withColumn("workbook_id", name), "outcomes")
+
+    newest = _newest_per_workbook(checked.unionByName(outcomes)).select("workbook_id", "modification_time")
+    plain = F.substring_index("workbook_id", _SEP, 1)
+    current = newest.select(F.concat_ws(_SEP, "workbook_id", F.unix_micros("modification_time")).alias("workbook_id"))
+    lines = analysis.document_lines.join(current, "workbook_id", "left_semi")
+    write_documents(lines.withColumn("workbook_id", plain), f"{out_dir}/documents", replace="touched")
+
+    def add(part: DataFrame, path: str) -> None:
+        labelled = part.withColumn("run", F.lit(run)).write.mode("overwrite").partitionBy("run")
+        labelled.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+    found = file_diagnostics(records, analysis).join(versions.select("workbook_id", "modification_time"), "workbook_id")
+    add(found.withColumn("workbook_id", plain), f"{out_dir}/diagnostics")
+    add(outcomes, status_path)
+    return read_status(spark, status_path)
 
 
 def incremental_convert_files(
@@ -200,14 +224,17 @@ def incremental_convert_files(
 def incremental_convert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert conversions of files changed after the cutoff into the status table."""
     return incremental_convert_files(
-        read_files(spark, folder), corpus_root(spark), f"{output_root(spark)}/incremental"
+        read_files(spark, folder), corpus_root(spark), f"{output_root(spark)}/incremental/{_source_name(folder)}"
     )
 
 
-# -- changes between versions --------------------------------------------------
+def _source_name(folder: str) -> str:
+    """A name for the outputs of one input folder, so that corpora do not mix."""
+    return f"{folder.rstrip('/').rpartition('/')[2]}-{zlib.crc32(folder.rstrip('/').encode()):08x}"
 
 
-_SEP = "\u0000"
+# -- changes between versions --------------------------------------------------
+
 
 
 def register_changes(files: DataFrame, root: str) -> DataFrame:
@@ -228,7 +255,7 @@ def register_changes(files: DataFrame, root: str) -> DataFrame:
     keyed = contents.select(
         F.concat_ws(_SEP, S.workbook_id(F.col("path"), root), F.col("side")).alias("workbook_id"), "content"
     )
-    records = S.decode_records(keyed).checkpoint(eager=True)
+    records = materialize(S.decode_records(keyed), "records")
     tables = S.sheet_tables(records)
     regs = RegisterChain(tables["register_rows"]).registers.select(
         F.element_at(F.split("workbook_id", _SEP), 1).alias("workbook_id"),
@@ -258,7 +285,7 @@ def stream_convert_files(spark: SparkSession, folder: str) -> DataFrame:
     """Convert the uploads as a stream of arriving files; return the status table."""
     from regloom.streaming.stream_convert import stream_convert
 
-    out_dir = f"{output_root(spark)}/stream"
+    out_dir = f"{output_root(spark)}/stream/{_source_name(folder)}"
     return stream_convert(
         spark, folder, out_dir, f"{out_dir}/_checkpoint", corpus_root(spark), glob="workbook_files*.parquet"
     )

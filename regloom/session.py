@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Rows can hold whole files; batches for Python are bounded by bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
 }
 
 

@@ -8,7 +8,7 @@ aggregate whose partial step runs before the shuffle, so repeated copies of a
 file are collapsed where they are read.
 
 Decoding runs in ``mapInArrow`` tasks, one file at a time (``sources.xlsx``);
-the decoded records are checkpointed so later stages read them, not the
+the decoded records are stored so later stages read them, not the
 files.  Records are then bound to the register, vendor and address-map
 columns by header name with built-in array functions.
 """
@@ -18,9 +18,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regloom.session import materialize
 from regloom.sources.tables import ADDRESS_SHEET, VENDOR_SHEET, Corpus
 from regloom.sources.xlsx import UnreadableWorkbook, decode_workbook, open_error
 
@@ -28,8 +29,6 @@ RECORD_SCHEMA = (
     "workbook_id string, sheet string, sheet_no int, row_no long, cells array<string>, error string"
 )
 
-# Files decoded per Arrow batch: a batch holds the bytes of these files.
-FILES_PER_BATCH = 16
 
 REGISTER_HEADERS = ("ADDR", "REG", "FIELD", "BIT", "WIDTH", "ATTRIBUTE", "DEFAULT", "DESCRIPTION")
 VENDOR_HEADERS = ("VENDOR", "LIBRARY", "NAME", "VERSION")
@@ -90,28 +89,19 @@ def _error_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    # mapInArrow batches by row count; with file bytes in each row the count
-    # must stay small for a batch to fit a task's memory.
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > FILES_PER_BATCH or current <= 0:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(FILES_PER_BATCH))
-
-
 def unreadable_files(files: DataFrame) -> DataFrame:
     """Every distinct version whose bytes do not open as a workbook."""
-    _bound_batches(files.sparkSession)
-    checked = distinct_versions(files).mapInArrow(
+    checked = files.mapInArrow(
         _error_batches, "path string, modification_time timestamp, length long, error string"
     )
-    return checked.filter(F.col("error").isNotNull()).select("path", "modification_time", "length")
+    return checked.filter(F.col("error").isNotNull()).select("path", "modification_time", "length").distinct()
 
 
 def duplicate_file_contents(files: DataFrame, root: str) -> DataFrame:
     """Current files whose bytes equal another path's current file."""
-    latest = latest_contents(files, root).select(
-        "path", F.sha2("content", 256).alias("_digest"), F.col("length")
-    )
+    hashed = files.select("path", "modification_time", "length", F.sha2("content", 256).alias("_digest"))
+    newest = F.max_by(F.struct("_digest", "length"), "modification_time")
+    latest = hashed.groupBy("path").agg(newest.alias("_v")).select("path", "_v.*")
     groups = latest.groupBy("_digest", "length").agg(
         F.min("path").alias("group_path"), F.count(F.lit(1)).alias("n_paths")
     ).filter(F.col("n_paths") >= 2)
@@ -156,18 +146,17 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def decode_records(contents: DataFrame) -> DataFrame:
     """Sheet records of files given as ``(workbook_id, content)`` rows."""
-    _bound_batches(contents.sparkSession)
     return contents.select("workbook_id", "content").mapInArrow(_decode_batches, RECORD_SCHEMA)
 
 
 def scan_workbooks(files: DataFrame, root: str, keep: bool = True) -> DataFrame:
-    """Records of the current version of each file, checkpointed when ``keep``.
+    """Records of the current version of each file, stored when ``keep``.
 
     Keeping them writes the decoded records once into the shared checkpoint
     folder, so every later stage reads them instead of decoding again.
     """
     records = decode_records(latest_contents(files, root))
-    return records.checkpoint(eager=True) if keep else records
+    return materialize(records, "records") if keep else records
 
 
 def list_sheets(records: DataFrame) -> DataFrame:

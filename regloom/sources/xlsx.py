@@ -26,6 +26,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
 OFFICE_DOCUMENT = "/officeDocument"
@@ -110,13 +111,13 @@ def _shared_strings(z: zipfile.ZipFile, part: str | None) -> list[str]:
 
 
 def number_text(v: str) -> str:
-    """A stored number as text; whole numbers lose their '.0'."""
+    """A stored number as text; whole numbers of any size are written without a fraction."""
     try:
-        f = float(v)
-    except ValueError:
+        number = Decimal(v.strip())
+    except InvalidOperation:
         return v
-    if f.is_integer() and abs(f) < 1e16:
-        return str(int(f))
+    if number.is_finite() and number == number.to_integral_value():
+        return str(int(number))
     return v
 
 
