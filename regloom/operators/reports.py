@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regloom.functions.access import is_known_code
+
 # Heavy-hitter bounds for field names, as shares of all named fields: every
 # name at or above REPORT_SHARE is listed and none below OMIT_SHARE.
 REPORT_SHARE = 0.001
@@ -82,3 +84,19 @@ def vlnv_conflicts(headers: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_workbooks"), F.array_sort(F.collect_list("workbook_id")).alias("workbook_ids"))
         .filter(F.col("n_workbooks") >= 2)
     )
+
+
+def access_codes_by_team(register_rows: DataFrame) -> DataFrame:
+    """How often each upload team writes each access code, known or not.
+
+    The team is the folder below ``uploads/`` in the workbook id, null without
+    one.  Codes are compared in upper case and count where they are written.
+    """
+    written = register_rows.filter(F.col("attribute").isNotNull()).select(
+        F.nullif(F.regexp_extract("workbook_id", "^uploads/([^/]+)/", 1), F.lit("")).alias("team"),
+        F.upper("attribute").alias("code"),
+        "workbook_id",
+    )
+    return written.groupBy("team", "code").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("workbook_id").alias("n_workbooks")
+    ).select("team", "code", is_known_code("code").alias("known"), "n_rows", "n_workbooks")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regloom.operators.registers import RegisterChain
+from regloom.operators.reports import access_codes_by_team
 from regloom.plans.analysis import CorpusAnalysis
 from regloom.session import materialize, output_root
 from regloom.sources import files as S
@@ -75,6 +76,11 @@ def sheet_table(spark: SparkSession, folder: str) -> DataFrame:
     return S.sheet_tables(scan_workbooks(spark, folder))["register_rows"]
 
 
+def access_code_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Access codes written by each upload team, to find teams that need a style guide."""
+    return access_codes_by_team(sheet_table(spark, folder))
+
+
 def _file_analysis(records: DataFrame) -> CorpusAnalysis:
     return CorpusAnalysis(S.corpus_from_records(records))
 
