@@ -19,6 +19,8 @@ P_HEX = r"0x([0-9a-fA-F]+)"  # first 0x-prefixed hexadecimal run
 P_BIT = r"\[(?:[0-9]+:)?([0-9]+)\]"  # '[msb:lsb]' or '[bit]'; the last number
 P_RESERVED = r"^(rsvd|reserved)[0-9]*\z"  # reserved field names, case-sensitive
 P_INT = r"^-?[0-9]+\z"  # integer text as written in WIDTH
+P_NUMBER = r"^(?:0[xX][0-9a-fA-F]+|[0-9]+)\z"  # a whole number, hexadecimal or decimal
+P_NOT_DIGITS = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z|_"  # what authors write around and between digits
 
 INT32_MAX_TEXT = "2147483647"
 
@@ -116,3 +118,54 @@ def hex_text(value: Column | str) -> Column:
 def is_reserved_name(field: Column | str) -> Column:
     """True for 'rsvd' or 'reserved' plus optional digits, as a whole name."""
     return _col(field).rlike(P_RESERVED)
+
+
+def _long_decimal_hex(digits: Column) -> Column:
+    """Decimal digits of any length in hexadecimal.
+
+    Nine digits at a time are carried into a list of 32-bit words, lowest first.
+    """
+    nines = F.ceil(F.length(digits) / 9).cast("int")
+    padded = F.lpad(digits, nines * 9, F.lit("0"))
+    groups = F.transform(F.sequence(F.lit(0), nines - 1), lambda i: F.substring(padded, i * 9 + 1, F.lit(9)).cast("long"))
+
+    def add_group(words: Column, group: Column) -> Column:
+        def add_word(state: Column, word: Column) -> Column:
+            total = word * F.lit(10**9) + state["carry"]
+            low = F.array_append(state["words"], total.bitwiseAND(F.lit(2**32 - 1)))
+            return F.struct(F.shiftright(total, 32).alias("carry"), low.alias("words"))
+
+        start = F.struct(group.alias("carry"), F.array().cast("array<bigint>").alias("words"))
+        done = F.aggregate(words, start, add_word)
+        return F.array_append(done["words"], done["carry"])
+
+    words = F.aggregate(groups, F.array().cast("array<bigint>"), add_group)
+    return F.array_join(F.transform(F.reverse(words), lambda w: F.lpad(F.hex(w), 8, "0")), "")
+
+
+def number_hex(text: Column | str) -> Column:
+    """The number written in ``text`` as upper-case hex digits, '0' for zero.
+
+    White space around the number and every '_' are ignored.  What is left
+    must be '0x' or '0X' and hex digits, or decimal digits, of any length;
+    other text gives null.
+    """
+    plain = F.regexp_replace(_col(text), P_NOT_DIGITS, "")
+    digits = (
+        F.when(plain.rlike("^0[xX]"), F.upper(F.substring(plain, 3, 2**31 - 1)))
+        .when(F.length(plain) <= 18, F.hex(plain.try_cast("long")))
+        .otherwise(_long_decimal_hex(plain))
+    )
+    return F.when(plain.rlike(P_NUMBER), F.regexp_replace(digits, "^0+(?=.)", ""))
+
+
+def bit_length(hex_digits: Column) -> Column:
+    """Bits needed for a number given by ``number_hex``; 0 for zero."""
+    first = F.length(F.conv(F.substring(hex_digits, 1, 1), 16, 2))
+    return F.when(hex_digits == "0", F.lit(0)).otherwise((F.length(hex_digits) - 1) * 4 + first)
+
+
+def byte_count(text: Column | str) -> Column:
+    """The number written in ``text`` as a long; null from 2^62 on."""
+    digits = number_hex(text)
+    return F.when(bit_length(digits) <= 62, F.conv(digits, 16, 10).try_cast("long"))

@@ -109,3 +109,29 @@ def ordinal(
     return joined.select(
         *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name)
     )
+
+
+def running_max(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value: str,
+    name: str,
+    chunk: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the earlier rows of the group.
+
+    Null for the first row.  ``order_cols`` are as in ``ordinal``; a chunk
+    spans ``chunk`` values of the first of them.
+    """
+    pcols = list(partition_cols)
+    keyed = df.withColumn(_CHUNK, _chunk_of(order_cols[0], chunk))
+    earlier = Window.partitionBy(*pcols, _CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.select("*", F.max(value).over(earlier).alias("_local"))
+    before = Window.partitionBy(*pcols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = keyed.groupBy(*pcols, _CHUNK).agg(F.max(value).alias("_max")).select(
+        *pcols, _CHUNK, F.max("_max").over(before).alias("_carry")
+    )
+    return local.join(carry, on=[*pcols, _CHUNK], how="left").select(
+        *df.columns, F.greatest("_local", "_carry").alias(name)
+    )

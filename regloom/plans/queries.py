@@ -18,6 +18,7 @@ from regloom.functions import write_effect as decode_write
 from regloom.functions.parse import array_spec as parse_array_spec
 from regloom.functions.parse import base_address as parse_base_address
 from regloom.functions.parse import bit_offset as parse_bit_offset
+from regloom.operators import bits
 from regloom.operators import reports as R
 from regloom.plans import convert as C
 from regloom.plans.analysis import CorpusAnalysis
@@ -236,6 +237,22 @@ def reserved_only_registers(spark: SparkSession, folder: str) -> DataFrame:
     return analyze(spark, folder).reserved_only_registers
 
 
+def field_bit_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that share bits with others or run past their register's size."""
+    return bits.field_bit_overlaps(analyze(spark, folder).chain.register_fields)
+
+
+def reset_value_width_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset values that do not fit in their field."""
+    return bits.reset_value_width_check(analyze(spark, folder).chain.surviving)
+
+
+def register_address_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Holes, overlaps and overruns in the register space of each block."""
+    a = analyze(spark, folder)
+    return bits.register_address_gaps(a.blocks, a.chain.heads)
+
+
 # -- the documents and reports over converted workbooks ---------------------------
 
 
@@ -244,6 +261,11 @@ def memory_map_fields(spark: SparkSession, folder: str) -> DataFrame:
     return analyze(spark, folder).memory_map_fields
 
 
+def register_reset_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Value after reset of every register of the documents."""
+    return bits.register_reset_values(analyze(spark, folder).memory_map_fields)
+
+
 def absolute_register_map(spark: SparkSession, folder: str) -> DataFrame:
     """Registers of converted workbooks with their absolute addresses."""
     return analyze(spark, folder).absolute_register_map
