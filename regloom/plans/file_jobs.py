@@ -81,8 +81,11 @@ def access_code_by_team(spark: SparkSession, folder: str) -> DataFrame:
     return access_codes_by_team(sheet_table(spark, folder))
 
 
-def _file_analysis(records: DataFrame) -> CorpusAnalysis:
-    return CorpusAnalysis(S.corpus_from_records(records))
+def file_analysis(
+    records: DataFrame, vendor_sheet: str = S.VENDOR_SHEET, address_sheet: str = S.ADDRESS_SHEET
+) -> CorpusAnalysis:
+    """The derived tables of decoded files, whose identity and blocks are in the named sheets."""
+    return CorpusAnalysis(S.corpus_from_records(records, vendor_sheet, address_sheet))
 
 
 def file_diagnostics(records: DataFrame, analysis: CorpusAnalysis) -> DataFrame:
@@ -96,7 +99,7 @@ def file_diagnostics(records: DataFrame, analysis: CorpusAnalysis) -> DataFrame:
 def validate_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every (workbook, rule) that holds for the current uploaded files."""
     records = scan_workbooks(spark, folder)
-    return file_diagnostics(records, _file_analysis(records))
+    return file_diagnostics(records, file_analysis(records))
 
 
 def file_status(versions: DataFrame, records: DataFrame, analysis: CorpusAnalysis) -> DataFrame:
@@ -119,11 +122,18 @@ def file_status(versions: DataFrame, records: DataFrame, analysis: CorpusAnalysi
     )
 
 
-def convert_files(files: DataFrame, root: str, out_dir: str, replace: str = "all") -> dict[str, str]:
+def convert_files(
+    files: DataFrame,
+    root: str,
+    out_dir: str,
+    replace: str = "all",
+    vendor_sheet: str = S.VENDOR_SHEET,
+    address_sheet: str = S.ADDRESS_SHEET,
+) -> dict[str, str]:
     """Convert the current version of each file: documents, diagnostics, status."""
     versions = S.latest_workbook_files(files, root)
     records = materialize(S.decode_records(S.latest_contents(files, root)), "records")
-    analysis = _file_analysis(records)
+    analysis = file_analysis(records, vendor_sheet, address_sheet)
     paths = {
         "diagnostics": f"{out_dir}/diagnostics",
         "documents": f"{out_dir}/documents",
@@ -151,15 +161,20 @@ def _newest_per_workbook(checked: DataFrame) -> DataFrame:
     )
 
 
-def read_checked(spark: SparkSession, status_path: str) -> DataFrame:
-    """Outcome of every version checked so far; no rows before the first run.
+def read_outcomes(spark: SparkSession, status_path: str) -> DataFrame:
+    """Outcome of every version checked so far and its run; no rows before the first run.
 
     Only a missing folder counts as no rows.  Any other failure to read it is raised.
     """
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status_path)
     if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return spark.createDataFrame([], STATUS_SCHEMA)
-    return spark.read.schema(f"{STATUS_SCHEMA}, run string").parquet(status_path).drop("run")
+        return spark.createDataFrame([], f"{STATUS_SCHEMA}, run string")
+    return spark.read.schema(f"{STATUS_SCHEMA}, run string").parquet(status_path)
+
+
+def read_checked(spark: SparkSession, status_path: str) -> DataFrame:
+    """Outcome of every version checked so far."""
+    return read_outcomes(spark, status_path).drop("run")
 
 
 def read_status(spark: SparkSession, status_path: str) -> DataFrame:
@@ -180,9 +195,10 @@ def merge_versions(
 
     ``after`` limits the run to versions after that time (all when None).
     Every new version is checked and gets diagnostics, late ones as well.
-    Documents are written for versions that are the newest of their workbook.
-    Each run adds parts of its own, labelled ``run``, and the outcomes come
-    last: a run that was stopped leaves the earlier ones as they are, and
+    A workbook's document is that of its newest version that converts, so a
+    newer version with errors leaves it in place.  Each run adds parts of its
+    own, labelled with ``run`` and a digest of its versions, and the outcomes
+    come last: a run that was stopped leaves the earlier ones as they are, and
     replaces its own parts when it is repeated.
     """
     spark = files.sparkSession
@@ -192,23 +208,26 @@ def merge_versions(
     fresh = materialize(candidates.select(*key).distinct().join(checked.select(*key), key, "left_anti"), "new-versions")
     if fresh.isEmpty():
         return _newest_per_workbook(checked)
+    digest = fresh.agg(F.sum(F.xxhash64(*key).cast("decimal(38,0)")), F.count(F.lit(1))).first()
+    label = f"{run} {zlib.crc32(repr(tuple(digest)).encode()):08x}"
     # Each version is a workbook of its own while it is checked.
     name = S.workbook_id(F.col("path"), root)
     version = F.concat_ws(_SEP, name, F.unix_micros("modification_time"))
     contents = S.distinct_versions(candidates.join(fresh, key, "left_semi"))
     records = materialize(S.decode_records(contents.select(version.alias("workbook_id"), "content")), "records")
-    analysis = _file_analysis(records)
+    analysis = file_analysis(records)
     versions = fresh.withColumn("workbook_id", version)
     outcomes = materialize(file_status(versions, records, analysis).withColumn("workbook_id", name), "outcomes")
 
-    newest = _newest_per_workbook(checked.unionByName(outcomes)).select("workbook_id", "modification_time")
+    converted = checked.unionByName(outcomes).filter("status = 'converted'")
+    newest = _newest_per_workbook(converted).select("workbook_id", "modification_time")
     plain = F.substring_index("workbook_id", _SEP, 1)
     current = newest.select(F.concat_ws(_SEP, "workbook_id", F.unix_micros("modification_time")).alias("workbook_id"))
     lines = analysis.document_lines.join(current, "workbook_id", "left_semi")
     write_documents(lines.withColumn("workbook_id", plain), f"{out_dir}/documents", replace="touched")
 
     def add(part: DataFrame, path: str) -> None:
-        labelled = part.withColumn("run", F.lit(run)).write.mode("overwrite").partitionBy("run")
+        labelled = part.withColumn("run", F.lit(label)).write.mode("overwrite").partitionBy("run")
         labelled.option("partitionOverwriteMode", "dynamic").parquet(path)
 
     found = file_diagnostics(records, analysis).join(versions.select("workbook_id", "modification_time"), "workbook_id")
@@ -230,11 +249,11 @@ def incremental_convert_files(
 def incremental_convert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert conversions of files changed after the cutoff into the status table."""
     return incremental_convert_files(
-        read_files(spark, folder), corpus_root(spark), f"{output_root(spark)}/incremental/{_source_name(folder)}"
+        read_files(spark, folder), corpus_root(spark), f"{output_root(spark)}/incremental/{source_name(folder)}"
     )
 
 
-def _source_name(folder: str) -> str:
+def source_name(folder: str) -> str:
     """A name for the outputs of one input folder, so that corpora do not mix."""
     return f"{folder.rstrip('/').rpartition('/')[2]}-{zlib.crc32(folder.rstrip('/').encode()):08x}"
 
@@ -291,7 +310,7 @@ def stream_convert_files(spark: SparkSession, folder: str) -> DataFrame:
     """Convert the uploads as a stream of arriving files; return the status table."""
     from regloom.streaming.stream_convert import stream_convert
 
-    out_dir = f"{output_root(spark)}/stream/{_source_name(folder)}"
+    out_dir = f"{output_root(spark)}/stream/{source_name(folder)}"
     return stream_convert(
         spark, folder, out_dir, f"{out_dir}/_checkpoint", corpus_root(spark), glob="workbook_files*.parquet"
     )

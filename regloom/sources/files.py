@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regloom.session import materialize
@@ -35,6 +35,20 @@ VENDOR_HEADERS = ("VENDOR", "LIBRARY", "NAME", "VERSION")
 ADDRESS_HEADERS = ("BLOCK", "OFFSET", "RANGE", "DESCRIPTION")
 
 
+def read_workbook_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The ``.xlsx`` files below ``folder`` as a listing, and the root of their paths."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+        .load(folder)
+        .withColumnRenamed("modificationTime", "modification_time")
+    )
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    return files, f"{root.toString()}/"
+
+
 def workbook_id(path: F.Column, root: str) -> F.Column:
     """The path relative to the corpus root (the path itself outside it)."""
     return F.when(path.startswith(root), path.substr(len(root) + 1, 2**31 - 1)).otherwise(path)
@@ -178,7 +192,8 @@ def route_sheets(sheet_index: DataFrame, vendor_sheet: str = VENDOR_SHEET, addre
     return sheet_index.select("workbook_id", "sheet", "sheet_no", role.alias("role")).distinct()
 
 
-def _bind(records: DataFrame, sheets: DataFrame, headers: tuple[str, ...]) -> DataFrame:
+def bind_cells(records: DataFrame, sheets: DataFrame, headers: tuple[str, ...]) -> DataFrame:
+    """Data rows of ``sheets``, with one column per header name."""
     data = records.filter(F.col("error").isNull() & (F.col("row_no") >= 0)).select(
         "workbook_id", "sheet_no", "row_no", "cells"
     )
@@ -204,9 +219,9 @@ def sheet_tables(
     def of(role: str) -> DataFrame:
         return routed.filter(F.col("role") == role).select("workbook_id", "sheet_no", "sheet", "columns")
 
-    registers = _bind(records, of("register"), REGISTER_HEADERS)
-    vendors = _bind(records, of("vendor"), VENDOR_HEADERS).drop("sheet")
-    addresses = _bind(records, of("address"), ADDRESS_HEADERS).drop("sheet")
+    registers = bind_cells(records, of("register"), REGISTER_HEADERS)
+    vendors = bind_cells(records, of("vendor"), VENDOR_HEADERS).drop("sheet")
+    addresses = bind_cells(records, of("address"), ADDRESS_HEADERS).drop("sheet")
     return {
         "sheet_index": index.select("workbook_id", "sheet", "sheet_no", "columns"),
         "vendor_rows": vendors,
