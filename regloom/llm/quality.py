@@ -6,7 +6,8 @@ shares of the language's most common words.  The measure is the Jensen-Shannon
 distance, from 0 for equal shares to 1 for nothing in common.  Shouted text,
 tables, symbol noise and word lists stray far in one of them, running prose in
 neither.  A short text has few words to compare, so each test has a least
-length.
+length.  The less text a language has, the less it can tell of what is usual in
+it, and the less a document is held to have strayed.
 
 Documents that are too short or repeat themselves fail before that.
 """
@@ -37,8 +38,8 @@ class QualityRules:
 
 #: Common words that describe a language.
 COMMON_WORDS = 100
-#: Languages with fewer words are compared with the whole corpus.
-LANGUAGE_WORDS = 20_000
+#: Weight of the judged text itself in what is usual for its language, in words.
+OWN_WEIGHT = 1_000
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_WORDS = 500_000
 
@@ -104,11 +105,16 @@ def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     return int((covered[: len(words)] > 0).sum())
 
 
-def js_distance(counts: np.ndarray, reference: np.ndarray) -> float:
-    """Jensen-Shannon distance (base 2) between two histograms; 0 if one is empty."""
+def js_distance(counts: np.ndarray, reference: np.ndarray, trust: float = 1.0) -> float:
+    """Jensen-Shannon distance (base 2) between two histograms; 0 if one is empty.
+
+    ``trust`` is the share of ``reference`` in what ``counts`` are compared
+    with; the rest are the counts themselves.
+    """
     if not counts.sum() or not reference.sum():
         return 0.0
     p, q = counts / counts.sum(), reference / reference.sum()
+    q = trust * q + (1 - trust) * p
     middle = (p + q) / 2
     entropy = sum(float((x[x > 0] * np.log2(x[x > 0] / middle[x > 0])).sum()) for x in (p, q))
     return float(np.sqrt(max(0.0, entropy / 2)))
@@ -156,35 +162,31 @@ class Reference:
     def distances(self, classes: np.ndarray, words: list[bytes]) -> tuple[float, float]:
         place, others = self.words.get, len(self.words)
         found = np.bincount([place(w, others) for w in words], minlength=others + 1) if words else np.zeros(others + 1)
-        return js_distance(classes, self.classes), js_distance(found, self.counts)
+        trust = self.counts.sum() / (self.counts.sum() + OWN_WEIGHT)
+        return js_distance(classes, self.classes, trust), js_distance(found, self.counts, trust)
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str | None, Reference]:
-    """A reference for each language, and under ``None`` one for the whole corpus.
+def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, Reference]:
+    """A reference for each language; documents without one count as a language named ``""``.
 
-    What reaches the driver is bounded: the common words and the classes of
-    languages with at least ``LANGUAGE_WORDS`` words.
+    What reaches the driver grows with the number of languages only: the common
+    words and the classes of each.
     """
     counts = language_counts(docs, text_col, lang_col).persist()
-    every = counts.groupBy("word", "class").agg(F.sum("n").alias("n")).select(F.lit(None).alias("lang"), "word", "class", "n")
-    totals = counts.where("word is not null").groupBy("lang").agg(F.sum("n").alias("total"))
-    known = counts.join(totals.where(F.col("total") >= LANGUAGE_WORDS), "lang", "left_semi").union(every)
+    words = counts.where("word is not null")
     first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    common = known.where("word is not null").withColumn("place", F.row_number().over(first)).where(
-        F.col("place") <= COMMON_WORDS
-    )
-    references: dict[str | None, Reference] = {}
-    for row in known.where("class is not null").collect():
+    common = words.withColumn("place", F.row_number().over(first)).where(F.col("place") <= COMMON_WORDS)
+    references: dict[str, Reference] = {}
+    for row in counts.where("class is not null").collect():
         reference = references.setdefault(row["lang"], Reference(np.zeros(_INSIDE)))
         reference.classes[row["class"]] = row["n"]
-    total = {r["lang"]: r["total"] for r in totals.where(F.col("total") >= LANGUAGE_WORDS).collect()}
-    total[None] = totals.agg(F.sum("total")).first()[0] or 0
-    found: dict[str | None, list] = {}
+    total = {r["lang"]: r["total"] for r in words.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
+    found: dict[str, list] = {}
     for row in common.orderBy("place").collect():
         found.setdefault(row["lang"], []).append((bytes(row["word"]), row["n"]))
-    for lang, words in found.items():
-        references[lang].words = {w: i for i, (w, _) in enumerate(words)}
-        shares = [n for _, n in words]
+    for lang, listed in found.items():
+        references[lang].words = {w: i for i, (w, _) in enumerate(listed)}
+        shares = [n for _, n in listed]
         references[lang].counts = np.array([*shares, total[lang] - sum(shares)], dtype=float)
     counts.unpersist()
     return references
@@ -218,16 +220,15 @@ def judge_quality(
     columns with the same names.
 
     Words are separated by ASCII white space.  A null text has no words and
-    fails like an empty one.  Documents without a language, or in one that is
-    rare in the table, are compared with the whole table.  Repeated rows are
-    judged alike, and an empty table gives no rows.
+    fails like an empty one.  Documents without a language are compared with
+    each other.  Repeated rows are judged alike, and an empty table gives no
+    rows.
     """
     references = language_references(docs, text_col, lang_col)
-    fallback = references.get(None, Reference(np.zeros(_INSIDE)))
 
     @F.pandas_udf(_FEATURES)
     def features(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
-        rows = [describe(text, references.get(lang or "", fallback)) for text, lang in zip(texts, langs)]
+        rows = [describe(text, references[lang]) for text, lang in zip(texts, langs)]
         return pd.DataFrame(rows, columns=[f.split()[0] for f in _FEATURES.split(", ")])
 
     measured = docs.withColumn("_m", features(F.col(text_col), F.coalesce(F.col(lang_col), F.lit(""))))
