@@ -4,10 +4,10 @@ A page is first cut into blocks of text.  Elements that never hold main text,
 such as navigation, footers, forms and adverts, are left out, and if the page
 marks its article, the article is the main text.
 
-Pages that do not mark it are compared with the other pages of their host.
-Their words are put one page after the other, and a suffix array finds the
-runs of words that occur on several pages.  Blocks made up of such runs are
-boilerplate, and what occurs on one page only is kept.
+Pages that do not mark it are compared with all other pages of their host.
+Every run of a few words is counted once for each page that has it, and the
+runs found on several pages are joined back to the pages.  Blocks made up of
+such runs are boilerplate, and what occurs on one page only is kept.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ RUN_WORDS = 8
 RUN_PAGES = 3
 #: Share of a block's words that such runs must cover.
 COVERED_SHARE = 0.5
-#: Pages that are compared with each other at a time.
-GROUP_PAGES = 500
 
 _LEFT_OUT = {
     "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript",
@@ -120,45 +118,36 @@ def page_blocks(html: str | None) -> tuple[bool, list[str]]:
     return parser.has_article, parser.article if parser.has_article else parser.others
 
 
-def repeated_runs(pages: list[list[str]], run_words: int = RUN_WORDS, run_pages: int = RUN_PAGES) -> list[np.ndarray]:
-    """For each page, which of its words lie in a run that occurs on ``run_pages`` pages or more.
+def repeated_runs(pages: DataFrame, run_words: int = RUN_WORDS, run_pages: int = RUN_PAGES) -> DataFrame:
+    """Where runs begin that occur on ``run_pages`` pages of their host or more: ``page``, ``places``.
 
-    The suffixes of all pages, one behind the other, are ranked by their first
-    1, 2, 4 and more words until ``run_words`` are compared; suffixes with
-    equal ranks then begin with the same run.
+    ``pages`` holds each page once: ``page``, ``host`` and ``words``.  Runs are
+    compared by a 64-bit hash of their host and words.  Pages without such
+    runs are not listed.
     """
-    names: dict[str, int] = {}
-    # A number of its own between pages keeps runs inside them.
-    stream = [n for i, page in enumerate(pages) for n in (*(names.setdefault(w, len(names)) for w in page), -1 - i)]
-    rank = np.unique(np.array(stream, dtype=np.int64), return_inverse=True)[1].astype(np.int64)
-    owner = np.repeat(np.arange(len(pages)), [len(p) + 1 for p in pages])
-    compared = 1
-    while compared < run_words:
-        step = min(compared, run_words - compared)
-        behind = np.concatenate([rank[step:], np.full(step, -1)])
-        rank = np.unique(rank * (len(rank) + 1) + behind + 1, return_inverse=True)[1].astype(np.int64)
-        compared += step
-    on_pages = np.bincount(np.unique(np.column_stack([rank, owner]), axis=0)[:, 0], minlength=len(rank))
-    begins = (on_pages[rank] >= run_pages).astype(np.int64)
-    sums = np.concatenate([np.zeros(run_words, dtype=np.int64), np.cumsum(begins)])
-    covered = sums[run_words:] - sums[:-run_words] > 0
-    ends = np.cumsum([len(p) + 1 for p in pages])
-    return [covered[end - 1 - len(page) : end - 1] for page, end in zip(pages, ends)]
-
-
-def unique_blocks(pages: list[list[str]], run_pages: int = RUN_PAGES) -> list[list[str]]:
-    """The blocks of each page that are not covered by runs repeated across the pages."""
-    words = [[w for block in blocks for w in block.split()] for blocks in pages]
-    kept = []
-    for blocks, covered in zip(pages, repeated_runs(words, run_pages=run_pages)):
-        at, own = 0, []
-        for block in blocks:
-            size = len(block.split())
-            if covered[at : at + size].mean() < COVERED_SHARE:
-                own.append(block)
-            at += size
-        kept.append(own)
-    return kept
+    runs = f"""if(size(words) < {run_words}, cast(array() as array<long>), transform(
+        sequence(0, size(words) - {run_words}), i -> xxhash64(host, slice(words, i + 1, {run_words}))))"""
+    hashed = pages.select("page", F.expr(runs).alias("runs"))
+    counts = hashed.select(F.explode(F.array_distinct("runs")).alias("run")).groupBy("run").agg(F.count("*").alias("n"))
+    placed = hashed.select("page", F.posexplode("runs").alias("place", "run"))
+    found = placed.join(counts.where(f"n >= {run_pages}"), "run", "left_semi")
+    return found.groupBy("page").agg(F.collect_list("place").alias("places"))
+
+
+def covered_words(size: int, places: np.ndarray, run_words: int = RUN_WORDS) -> np.ndarray:
+    """Which of ``size`` words lie in a run that begins at one of ``places``."""
+    change = np.zeros(size + 1, dtype=np.int64)
+    np.add.at(change, places, 1)
+    np.add.at(change, places + run_words, -1)
+    return change.cumsum()[:size] > 0
+
+
+def unique_blocks(blocks: list[str], places: np.ndarray) -> list[str]:
+    """The blocks of a page that are not covered by the repeated runs beginning at ``places``."""
+    sizes = [len(block.split()) for block in blocks]
+    covered = covered_words(sum(sizes), places)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return [b for b, size, end in zip(blocks, sizes, ends) if covered[end - size : end].mean() < COVERED_SHARE]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -175,19 +164,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
             found = [page_blocks(html) for html in batch["html"]]
             yield batch[["page_id", "url", "host"]].assign(article=[a for a, _ in found], blocks=[b for _, b in found])
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        blocks = [list(b) for b in group["blocks"]]
-        distinct = list(dict.fromkeys(map(tuple, blocks)))
-        kept = dict(zip(distinct, unique_blocks([list(d) for d in distinct])))
-        return group[["page_id", "url"]].assign(text=["\n\n".join(kept[tuple(b)]) for b in blocks])
+    def strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nowhere = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            kept = [unique_blocks(list(b), nowhere if p is None else p) for b, p in zip(batch["blocks"], batch["places"])]
+            yield batch[["page_id", "url"]].assign(text=["\n\n".join(k) for k in kept])
 
     picked = pages.selectExpr("bigint(page_id) as page_id", "url", f"{split_url()[0]} as host", "html")
     parsed = materialize(picked.mapInPandas(parse, _BLOCKS), "page-blocks")
     marked = parsed.where("article").selectExpr("page_id", "url", "array_join(blocks, '\\n\\n') as text")
-    open_pages = parsed.where("not article")
-    sizes = open_pages.groupBy("host").agg(F.expr(f"count(*) div {GROUP_PAGES} + 1").alias("groups"))
-    dealt = open_pages.join(sizes, "host").withColumn("part", F.expr("pmod(xxhash64(page_id), groups)"))
-    compared = dealt.groupBy("host", "part").applyInPandas(compare, "page_id long, url string, text string")
+    content = F.expr("md5(md5(host) || array_join(blocks, '\\n'))")
+    open_pages = parsed.where("not article").withColumn("page", content)
+    distinct = open_pages.select("page", "host", "blocks").dropDuplicates(["page"])
+    words = distinct.selectExpr("page", "host", "split(array_join(blocks, ' '), ' ') as words")
+    places = repeated_runs(materialize(words, "page-words"))
+    compared = open_pages.join(places, "page", "left").mapInPandas(strip, "page_id long, url string, text string")
     return marked.union(compared).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from itertools import combinations
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from regloom.llm.html_text import extract_text, repeated_runs
+from regloom.llm.html_text import covered_words, extract_text, repeated_runs
 from regloom.llm.pieces import decode, encode, encode_words
 
 TEXTS = [
@@ -77,10 +78,23 @@ def test_repeated_runs_are_removed_from_unmarked_pages(spark):
         assert r.text == f"Story {r.page_id} tells of {r.page_id * 7} things that no other page has {r.page_id}"
 
 
-def test_runs_match_a_plain_search():
+def test_runs_on_few_of_many_pages_are_removed(spark):
+    notice = "Readers of this page may write to the office until the end of May"
+    rows = [
+        (i, f"http://large.net/{i}", f"<div>{notice}</div>" * (i % 1000 == 0) + f"<div>Story {i} has {i * 7} words</div>")
+        for i in range(4000)
+    ]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 4000
+    assert all(r.text == f"Story {r.page_id} has {r.page_id * 7} words" for r in got)
+
+
+def test_runs_match_a_plain_search(spark):
     pages = [list("abcabcxab"), list("xxabcab"), list("abca"), [], list("bcab")]
+    table = spark.createDataFrame([(i, "h", p) for i, p in enumerate(pages)], "page int, host string, words array<string>")
     for size in (1, 2, 3, 4, 5):
-        got = repeated_runs(pages, run_words=size, run_pages=3)
+        places = {r.page: r.places for r in repeated_runs(table, run_words=size, run_pages=3).collect()}
+        got = [covered_words(len(p), np.array(places.get(i, []), dtype=int), size) for i, p in enumerate(pages)]
         runs = [{tuple(p[i : i + size]) for i in range(len(p) - size + 1)} for p in pages]
         for page, covered in zip(pages, got):
             want = [False] * len(page)
