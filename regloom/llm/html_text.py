@@ -41,11 +41,11 @@ _INLINE = {
 }
 _NO_END = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _ARTICLE = {"article", "main"}
-#: Words in class, id or role that mark boilerplate.
+#: Names in class, id or role that mark boilerplate.
 _MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
+    r"(?:^|\s)(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
     r"disclaimer|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|"
-    r"sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|\s)",
     re.IGNORECASE,
 )
 
@@ -53,25 +53,32 @@ _BLOCKS = "page_id long, url string, host string, article boolean, blocks array<
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page, those inside its article apart."""
+    """Collects the text blocks of a page, those inside its article apart.
+
+    Names are given freely, so an article may stand in an element whose name
+    marks boilerplate.  A ``main`` element there is the page's article all the
+    same.  Other articles there can be comments or teasers and are ``named``:
+    they count if the page has no text in an article elsewhere.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.article: list[str] = []
+        self.named: list[str] = []
         self.others: list[str] = []
         self.has_article = False
-        self._open: list[tuple[str, bool, bool]] = []
+        # Tag, whether it is left out, whether only for a name, and where its blocks go.
+        self._open: list[tuple[str, bool, bool, list[str]]] = []
         self._text: list[str] = []
 
-    def _state(self) -> tuple[bool, bool]:
-        """Whether the place is left out, and whether it is in an article."""
-        return self._open[-1][1:] if self._open else (False, False)
+    def _state(self) -> tuple[bool, bool, list[str]]:
+        return self._open[-1][1:] if self._open else (False, False, self.others)
 
     def end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            (self.article if self._state()[1] else self.others).append(text)
+            self._state()[2].append(text)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -80,13 +87,20 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in _NO_END:
             return
-        left_out, article = self._state()
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        left_out = left_out or tag in _LEFT_OUT or (tag == "header" and not article)
-        left_out = left_out or (tag not in ("html", "body", *_ARTICLE) and bool(_MARKED.search(marks)))
-        if tag in _ARTICLE and not left_out:
-            article = self.has_article = True
-        self._open.append((tag, left_out, article))
+        left_out, by_name, blocks = self._state()
+        if tag in _LEFT_OUT or (tag == "header" and blocks is self.others):
+            left_out, by_name = True, False
+        elif tag in _ARTICLE and (by_name or not left_out):
+            self.has_article = True
+            if tag == "main" or not (by_name or blocks is self.named):
+                blocks = self.article
+            else:
+                blocks = self.named
+            left_out = by_name = False
+        elif not left_out and tag not in ("html", "body"):
+            # Names are separated by spaces, and so are the attributes here.
+            left_out = by_name = bool(_MARKED.search(" ".join(v for k, v in attrs if v and k in ("class", "id", "role"))))
+        self._open.append((tag, left_out, by_name, blocks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -115,7 +129,7 @@ def page_blocks(html: str | None) -> tuple[bool, list[str]]:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.has_article, parser.article if parser.has_article else parser.others
+    return parser.has_article, (parser.article or parser.named) if parser.has_article else parser.others
 
 
 def repeated_runs(pages: DataFrame, run_words: int = RUN_WORDS, run_pages: int = RUN_PAGES) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from regloom.llm.html_text import covered_words, extract_text, repeated_runs
+from regloom.llm.html_text import covered_words, extract_text, page_blocks, repeated_runs
 from regloom.llm.pieces import decode, encode, encode_words
 
 TEXTS = [
@@ -66,6 +66,17 @@ def test_article_of_marked_pages(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_articles_inside_elements_named_like_boilerplate():
+    for name in ("content-sidebar-wrap", "page has-sidebar", "no-sidebar", "sidebar", "page comments"):
+        for tag in ("article", "main"):
+            page = f"<div class='{name}'><div>Menu</div><{tag}><p>Story<div class='share'>Send</div></{tag}></div>"
+            assert page_blocks(page)[1][-1:] == ["Story"], page
+            assert "Send" not in page_blocks(page)[1]
+    comment = "<div id='comments'><article>Nice!</article></div>"
+    assert page_blocks(f"<main><article>Story{comment}</article>{comment}</main>{comment}") == (True, ["Story"])
+    assert page_blocks("<aside class='menu'><article>Teaser</article></aside><p>Story") == (False, ["Story"])
+
+
 def test_repeated_runs_are_removed_from_unmarked_pages(spark):
     notice = "This site uses small files to remember what you have read before"
     rows = [
