@@ -24,8 +24,6 @@ RULES = (
     ("com/de/", "block"),
 )
 
-#: Levels of a path that templates tell apart; deeper segments are one.
-LEVELS = 4
 #: Labelled pages that a segment needs to keep its name.
 LEAST_LABELLED = 20
 #: Standard errors by which its share of bad pages must differ from its siblings'.
@@ -62,18 +60,24 @@ def page_templates(pages: DataFrame) -> DataFrame:
     """``pages`` with the column ``template``.
 
     ``pages`` have ``host``, ``path`` and ``bad``: 1, 0 or null if not labelled.
+    Levels are added as long as some template can still be split; empty
+    segments do not count.
     """
-    rest = f"array_join(slice(split(path, '/'), {LEVELS + 1}, 1000000), '/')"
-    current = pages.withColumn("_segments", F.expr(f"concat(slice(split(path, '/'), 2, {LEVELS - 1}), array({rest}))"))
-    current = current.withColumn("template", F.lit(""))
-    for level in range(LEVELS):
-        current = current.withColumn("_segment", F.expr(f"nullif(get(_segments, {level}), '')"))
+    segments = F.expr("filter(split(path, '/'), s -> s != '')")
+    current = materialize(pages.withColumns({"_segments": segments, "template": F.lit("")}), "templates")
+    level = 0
+    while True:
+        current = current.withColumn("_segment", F.expr(f"get(_segments, {level})"))
         counts = (
             current.where("_segment is not null and bad is not null")
             .groupBy("host", "template", "_segment")
             .agg(F.count("bad").alias("n"), F.sum("bad").alias("b"))
         )
         place = counts.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+        # Where all labels are equal or few, no segment can differ clearly, at this level or below.
+        place = place.where(f"all_n >= {LEAST_LABELLED} and all_b > 0 and all_b < all_n")
+        if place.isEmpty():
+            break
         # The others' share, with one good and one bad page added so that it is never 0 or 1.
         share = "(all_b - b + 1) / (all_n - n + 2)"
         named = counts.where(f"n >= {LEAST_LABELLED}").join(place, ["host", "template"]).where(
@@ -83,7 +87,9 @@ def page_templates(pages: DataFrame) -> DataFrame:
         step = F.expr("if(_segment is null, '', '/' || coalesce(_named, '*'))")
         current = current.join(named, ["host", "template", "_segment"], "left").withColumn("template", F.concat("template", step))
         current = materialize(current.drop("_segment", "_named"), "templates")
-    return current.drop("_segments")
+        level += 1
+    rest = F.expr(f"template || repeat('/*', greatest(size(_segments) - {level}, 0))")
+    return current.withColumn("template", rest).drop("_segments", "_segment")
 
 
 def judge_urls(

@@ -90,3 +90,15 @@ def test_rules_and_templates(spark):
         learned = "block" if "/pills/" in (urls[r.page_id] or "") else "allow"
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, verdict or learned)
     assert {r.template for r in got if r.host == "site.net"} == {"/news/*", "/pills/*"}
+
+
+def test_sections_deep_in_a_path_have_templates_of_their_own(spark):
+    urls = [f"http://site.net/en/2024/05/10/{('news', 'pills')[i % 2]}/{i}/print" for i in range(200)]
+    got = judge_urls(
+        spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
+        spark.createDataFrame([(i, i % 2) for i in range(100)], "page_id long, bad int"),
+    ).collect()
+    assert len(got) == 200
+    for r in got:
+        section, verdict = (("news", "allow"), ("pills", "block"))[r.page_id % 2]
+        assert (r.template, r.verdict) == (f"/*/*/*/*/{section}/*/*", verdict)
