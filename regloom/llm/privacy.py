@@ -22,7 +22,7 @@ CONTEXT_BONUS = 0.4
 #: Characters before a span in which context words count.
 CONTEXT_CHARS = 40
 
-_DIGITS = "regexp_replace(hit, '[^0-9]', '')"
+_DIGITS = "regexp_replace(x.hit, '[^0-9]', '')"
 
 # Luhn: every second digit from the right is doubled, and the sum of all digits is divisible by 10.
 _LUHN = f"""aggregate(
@@ -33,7 +33,7 @@ _LUHN = f"""aggregate(
 
 # Mod 97: the first four characters go to the end, letters count from A = 10, and the number leaves 1.
 _MOD_97 = """aggregate(
-    split(regexp_replace(substr(replace(hit, ' ', ''), 5) || substr(hit, 1, 4), ' ', ''), ''), 0,
+    split(regexp_replace(substr(replace(x.hit, ' ', ''), 5) || substr(x.hit, 1, 4), ' ', ''), ''), 0,
     (r, c) -> if(c between '0' and '9', r * 10 + ascii(c) - 48, r * 100 + ascii(c) - 55) % 97,
     r -> r = 1)"""
 
@@ -42,7 +42,7 @@ _MOD_97 = """aggregate(
 class Kind:
     """One kind of personal data.
 
-    ``check`` is SQL over ``hit``, the matched text.  ``sign`` is a pattern
+    ``check`` is SQL over ``x.hit``, the matched text.  ``sign`` is a pattern
     that is quick to search and found in every match; texts without it are
     not searched further.
     """
@@ -65,7 +65,7 @@ KINDS = (
         "ip",
         _RUN.format("0-9") + r"\.[0-9]++\.[0-9]++\.[0-9]++",
         r"[0-9]\.[0-9]",
-        check="hit rlike r'^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(\\.|$)){4}$'",
+        check="x.hit rlike r'^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(\\.|$)){4}$'",
         context="address|host|server",
     ),
     Kind(
@@ -112,26 +112,36 @@ _SPANS = "array<struct<start: int, kind: int, end: int, score: double>>"
 
 
 def _at_pieces(text: str, kind: Kind, result: str) -> str:
-    """SQL array of ``result`` for each match ``hit`` and the text ``gap`` before it.
+    """SQL array of ``result`` for each match ``x.hit`` and the text ``x.gap`` between it and the match before.
 
-    The last element stands for the text behind all matches; its ``hit`` is null.
+    The last element stands for the text behind all matches; its ``hit`` is
+    null.  ``result`` can also refer to ``pieces``, all elements, and to
+    ``i``, the number of those before ``x``.
     """
     pattern = f"r'{kind.pattern}'"
-    return f"zip_with(split({text}, {pattern}), regexp_extract_all({text}, {pattern}, 0), (gap, hit) -> {result})"
+    pieces = f"""zip_with(split({text}, {pattern}), regexp_extract_all({text}, {pattern}, 0),
+        (gap, hit) -> named_struct('gap', gap, 'hit', hit))"""
+    return f"transform(array({pieces}), pieces -> transform(pieces, (x, i) -> {result}))[0]"
+
+
+# The end of the text before a match, earlier matches included. A piece with a match has one character at least.
+_BEFORE = f"""right(array_join(transform(
+    slice(pieces, greatest(i - {CONTEXT_CHARS - 1}, 1), least(i, {CONTEXT_CHARS})),
+    p -> right(p.gap || p.hit, {CONTEXT_CHARS})), '') || right(x.gap, {CONTEXT_CHARS}), {CONTEXT_CHARS})"""
 
 
 def _score(kind: Kind) -> str:
-    """SQL for the score of ``hit``; 0 if there is none or the check fails."""
+    """SQL for the score of ``x.hit``; 0 if there is none or the check fails."""
     score = f"{kind.score}"
     if kind.context:
-        near = f"lower(right(gap, {CONTEXT_CHARS}) || left(hit, 4)) rlike '{kind.context}'"
+        near = f"lower({_BEFORE} || left(x.hit, 4)) rlike '{kind.context}'"
         score = f"if({near}, {kind.score + CONTEXT_BONUS}, {kind.score})"
-    return f"if(hit is null, 0d, if({kind.check}, double({score}), 0d))"
+    return f"if(x.hit is null, 0d, if({kind.check}, double({score}), 0d))"
 
 
 def _kind_spans(text: str, number: int, kind: Kind) -> str:
     """SQL array of the spans of one kind, in their order."""
-    piece = f"named_struct('gap', length(gap), 'hit', coalesce(length(hit), 0), 'score', {_score(kind)})"
+    piece = f"named_struct('gap', length(x.gap), 'hit', coalesce(length(x.hit), 0), 'score', {_score(kind)})"
     return f"""if({text} rlike r'{kind.sign}', aggregate({_at_pieces(text, kind, piece)}, named_struct('at', 0, 'found', cast(array() as {_SPANS})),
         (s, x) -> named_struct(
             'at', s.at + x.gap + x.hit,
@@ -159,10 +169,12 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", kinds: tuple[Kin
     that overlap the first is named.  Null texts stay null.
     """
     for kind in kinds:
-        masked = f"gap || if({_score(kind)} >= {LEAST_SCORE}, '<{kind.name.upper()}>', coalesce(hit, ''))"
-        text = f"`{text_col}`"
-        joined = f"array_join({_at_pieces(text, kind, masked)}, '')"
-        docs = docs.withColumn(text_col, F.expr(f"if({text} rlike r'{kind.sign}', {joined}, {text})"))
+        masked = f"x.gap || if({_score(kind)} >= {LEAST_SCORE}, '<{kind.name.upper()}>', coalesce(x.hit, ''))"
+        joined = f"array_join({_at_pieces('t', kind, masked)}, '')"
+        # The column is named once for each kind; plans that put these expressions into each other stay small.
+        docs = docs.withColumn(
+            text_col, F.expr(f"transform(array(`{text_col}`), t -> if(t rlike r'{kind.sign}', {joined}, t))[0]")
+        )
     return docs
 
 
