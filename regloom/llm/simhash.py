@@ -166,14 +166,16 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Documents without an id are kept.  Of rows that repeat the same id one
-    stays.
+    Documents without an id are kept.  Rows that share an id are documents of
+    their own: one stays if they are in the same group, and each group keeps
+    its own if they are not.
     """
-    groups = near_duplicates(docs, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(dropped, id_col, "left_anti").select(*docs.columns)
-    unnamed = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_unnamed", unnamed).dropDuplicates([id_col, "_unnamed"]).drop("_unnamed")
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, "_row", text_col).select("_row", F.col("component_id").alias("_group"))
+    named = rows.where(F.col(id_col).isNotNull()).select("_row", F.col(id_col).alias("_id"))
+    first = groups.join(named, "_row").groupBy("_group").agg(F.min(F.struct("_id", "_row")).alias("first"))
+    kept = first.select("first._row").union(rows.where(F.col(id_col).isNull()).select("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

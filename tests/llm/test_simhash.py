@@ -96,6 +96,13 @@ def test_one_document_of_each_group_stays(spark):
     assert ids.count(None) == 1
 
 
+def test_different_documents_with_one_id_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abc"]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (2, texts[1]), (2, texts[2])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, texts[0]), (1, texts[1]), (2, texts[2])]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).collect() == []
