@@ -100,8 +100,8 @@ def _words(text: str) -> str:
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``ids``, the same ids as the SentencePiece library gives for each text.
 
-    Null and empty texts have no ids.  ``id_col`` must be unique.  Other columns
-    are ignored.
+    Null and empty texts have no ids.  Every row is encoded by itself, also
+    where rows share an id.  Other columns are ignored.
     """
     pieces = piece_table(docs.sparkSession, model)
 
@@ -113,15 +113,21 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
             ids = [loaded.encode("\n" + w.replace(SPACE, " "))[skip:] for w in batch["word"]]
             yield batch.assign(ids=ids)
 
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    placed = texts.selectExpr("id", f"posexplode({_words('text')}) as (place, word)")
+    # Words are brought back together by row, so the numbers of the rows are stored and never drawn anew.
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("number"),
+        F.col(id_col).alias("id"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+    )
+    texts = materialize(numbered, "texts")
+    placed = texts.selectExpr("number", "id", f"posexplode({_words('text')}) as (place, word)")
     # A document has each of its words once, with all places.
-    held = placed.groupBy("id", "word").agg(F.collect_list("place").alias("places"))
+    held = placed.groupBy("number", "id", "word").agg(F.collect_list("place").alias("places"))
     words = materialize(placed.select("word").distinct(), "words")
     short = encode_words(words.where(f"length(word) <= {LATTICE_CHARS}"), pieces)
     long = words.where(f"length(word) > {LATTICE_CHARS}").mapInPandas(by_library, "word string, ids array<int>")
     known = materialize(short.union(long), "encoded-words")
-    found = held.join(known, "word").groupBy("id").agg(F.collect_list(F.struct("places", "ids")).alias("found"))
+    found = held.join(known, "word").groupBy("number", "id").agg(F.collect_list(F.struct("places", "ids")).alias("found"))
     ordered = """transform(array_sort(flatten(transform(found, f -> transform(f.places, p -> struct(p as place, f.ids as ids))))),
         x -> x.ids)"""
     encoded = found.selectExpr("id", f"flatten({ordered}) as ids")

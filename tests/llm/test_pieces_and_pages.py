@@ -32,6 +32,14 @@ def test_encoding_equals_the_library_and_decodes(spark, tokenizers_dir, data_dir
         assert got[doc_id].text == text.replace("▁", " ")
 
 
+def test_rows_that_share_an_id_are_encoded_by_themselves(spark, tokenizers_dir):
+    model = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
+    plain = SentencePieceProcessor(model_file=model)
+    rows = [(1, "one two one"), (1, "one two one"), (1, "three"), (1, ""), (None, "four"), (None, "four")]
+    got = encode(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert sorted((str(r.doc_id), list(r.ids)) for r in got) == sorted((str(i), plain.encode(t)) for i, t in rows)
+
+
 def test_unigram_path_has_the_highest_score(spark):
     scores = {"a": -1.0, "b": -1.5, "c": -2.0, "ab": -2.0, "bc": -1.2, "abc": -4.0, "ca": -2.5, "cab": -3.0}
     pieces = spark.createDataFrame([(p, i, s) for i, (p, s) in enumerate(scores.items())], "piece string, id int, score double")
