@@ -4,7 +4,7 @@ The file lists the bytes of every token and its rank, which is also its id.
 The ``tokenizers`` library works on characters, so each of the 256 byte values
 stands for one visible character, and the ranks are turned into its vocabulary
 and merges.  Texts arrive in Arrow batches.  They are cut where no token can
-reach over, in front of a single space, and each distinct part of a batch goes
+reach over, in front of a single space, and each distinct word of a batch goes
 to the library once.
 
 Decoding looks up the bytes of each token and joins them.  Tokens can end
@@ -18,9 +18,12 @@ import codecs
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +33,14 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Parts of texts whose ids a worker keeps; it bounds the worker's memory.
-KEPT_PARTS = 400_000
+#: Words whose ids a worker keeps; it bounds the worker's memory.
+KEPT_WORDS = 600_000
 LONGEST_KEPT = 64
+#: Bytes of text, or tokens, that a worker holds as Python objects at a time.
+SLICE = 1 << 21
 
-_CUT = re.compile(r"(?<=\S)(?= )")
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+_WIDE_SPACE = re.compile(r"\s |[^\S \n]| \s|^ | $")
 
 
 def byte_characters() -> dict[int, str]:
@@ -79,25 +85,38 @@ class BytePairCodec:
     """Encodes texts to token ids and gives the bytes of ids."""
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
-        ranks = read_ranks(path)
-        self.tokenizer = tokenizer_from_ranks(ranks, pattern)
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
+        self.path, self.pattern = path, pattern
+        self.token_bytes = {rank: token for token, rank in read_ranks(path).items()}
+        # Ids of words with a space in front of them.
         self.kept: dict[str, bytes] = {}
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return tokenizer_from_ranks({token: rank for rank, token in self.token_bytes.items()}, self.pattern)
+
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [pack(f"<{len(ids)}i", *ids) for ids in (e.ids for e in found)]
+
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as 32-bit integers; none for a null or empty text."""
-        parts = [_CUT.split(text) if text else [] for text in texts]
-        if len(self.kept) > KEPT_PARTS:
+        firsts, rests = [], []
+        for text in texts:
+            first, *rest = _BETWEEN_WORDS.split(text or "") if _WIDE_SPACE.search(text or "") else (text or "").split(" ")
+            firsts.append(first)
+            rests.append(rest)
+        if len(self.kept) > KEPT_WORDS:
             self.kept.clear()
         known = self.kept
-        new = list(set().union(*parts) - known.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
-        fresh = {part: np.array(e.ids, dtype="<i4").tobytes() for part, e in zip(new, found)}
-        known.update(fresh)
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, p)), dtype="<i4") for p in parts]
-        for part in fresh:
-            if len(part) > LONGEST_KEPT:
-                del known[part]
+        new = list(set().union(*rests) - known.keys())
+        known.update(zip(new, self._encode([f" {word}" for word in new])))
+        ids = [
+            np.frombuffer(first + b"".join(map(known.__getitem__, rest)), dtype="<i4")
+            for first, rest in zip(self._encode(firsts), rests)
+        ]
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del known[word]
         return ids
 
     def decode(self, ids: list[int] | np.ndarray | None) -> bytes:
@@ -131,6 +150,15 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *arrays]).astype(np.int32))
 
 
+def _slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts whose ``sizes`` add up to about ``SLICE``, or hold one row."""
+    sizes = sizes.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // SLICE
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def encode_documents(
     docs: DataFrame,
     ranks: str,
@@ -151,7 +179,7 @@ def encode_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(ranks, pattern)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole, pc.binary_length(whole.column("text")))):
             texts = batch.column("text").to_pylist()
             ids = codec.encode_batch(texts)
             columns = {"id": batch.column("id"), "ids": _lists(ids)}
@@ -186,7 +214,7 @@ def decode_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(ranks, SPLIT_PATTERN)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole, pc.list_value_length(whole.column("ids")))):
             lists = [ids.values.to_pylist() if ids.is_valid else [] for ids in batch.column("ids")]
             columns = {
                 "id": batch.column("id"),
