@@ -39,8 +39,11 @@ LONGEST_KEPT = 64
 #: Bytes of text, or tokens, that a worker holds as Python objects at a time.
 SLICE = 1 << 21
 
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_WIDE_SPACE = re.compile(r"\s |[^\S \n]| \s|^ | $")
+# A space in front of a word belongs to the word's first token.
+_WORD_START = re.compile(r"(?= \S)")
+_WIDE_SPACE = re.compile(r" (?=\s|\Z)")
+# Tokens do not reach from letters into a comma or full stop, nor over a single line break.
+_INSIDE = re.compile(r"(?<=[a-zß-öø-ÿ])(?=[,.])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 def byte_characters() -> dict[int, str]:
@@ -85,44 +88,52 @@ class BytePairCodec:
     """Encodes texts to token ids and gives the bytes of ids."""
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
-        self.path, self.pattern = path, pattern
+        self.pattern = pattern
         self.token_bytes = {rank: token for token, rank in read_ranks(path).items()}
-        # Ids of words with a space in front of them.
+        # Bytes by id, and none at the end for ids without a token.
+        self.table = pa.array([self.token_bytes.get(i, b"") for i in range(max(self.token_bytes) + 2)], pa.binary())
+        # Ids of words, each with the space in front of it.
         self.kept: dict[str, bytes] = {}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
         return tokenizer_from_ranks({token: rank for rank, token in self.token_bytes.items()}, self.pattern)
 
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [pack(f"<{len(ids)}i", *ids) for ids in (e.ids for e in found)]
+    def _learn(self, words: set[str]) -> None:
+        """Find the ids of new words; their parts may be known."""
+        parts = {word: _INSIDE.split(word) for word in words}
+        new = list(set().union(*parts.values()) - self.kept.keys())
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.kept.update((part, pack(f"<{len(ids)}i", *ids)) for part, ids in zip(new, (e.ids for e in found)))
+        for word, split in parts.items():
+            if len(split) > 1:
+                self.kept[word] = b"".join(map(self.kept.__getitem__, split))
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as 32-bit integers; none for a null or empty text."""
-        firsts, rests = [], []
-        for text in texts:
-            first, *rest = _BETWEEN_WORDS.split(text or "") if _WIDE_SPACE.search(text or "") else (text or "").split(" ")
-            firsts.append(first)
-            rests.append(rest)
         if len(self.kept) > KEPT_WORDS:
             self.kept.clear()
-        known = self.kept
-        new = list(set().union(*rests) - known.keys())
-        known.update(zip(new, self._encode([f" {word}" for word in new])))
-        ids = [
-            np.frombuffer(first + b"".join(map(known.__getitem__, rest)), dtype="<i4")
-            for first, rest in zip(self._encode(firsts), rests)
+        words = [
+            _WORD_START.split(text) if "\0" in text or _WIDE_SPACE.search(text) else text.replace(" ", "\0 ").split("\0")
+            for text in (text or "" for text in texts)
         ]
-        for word in new:
-            if len(word) > LONGEST_KEPT:
-                del known[word]
+        new = set().union(*words) - self.kept.keys()
+        self._learn(new)
+        ids = [np.frombuffer(b"".join(map(self.kept.__getitem__, split)), dtype="<i4") for split in words]
+        if any(len(word) > LONGEST_KEPT for word in new):
+            self.kept = {word: known for word, known in self.kept.items() if len(word) <= LONGEST_KEPT}
         return ids
 
-    def decode(self, ids: list[int] | np.ndarray | None) -> bytes:
-        """The bytes of a list of ids; ids without a token have none."""
-        get = self.token_bytes.get
-        return b"".join([get(i, b"") for i in ids]) if ids is not None else b""
+    def decode_batch(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; ids without a token and null lists have none."""
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        last = len(self.table) - 1
+        taken = self.table.take(pa.array(np.where((flat >= 0) & (flat < last), flat, last)))
+        # The bytes of all tokens lie behind each other; a document ends where its last token does.
+        _, token_ends, data = taken.buffers()
+        bounds = np.frombuffer(token_ends, dtype=np.int32)[ends] if len(flat) else np.zeros(len(ends), np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), data])
 
     def character_spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First character of every token and the one behind its last.
@@ -207,22 +218,21 @@ def decode_documents(
     passed over.
     """
 
-    def completed(codec: BytePairCodec, ids: list[int]) -> list[str]:
+    def completed(codec: BytePairCodec, ids: list[int] | None) -> list[str]:
         characters = codecs.getincrementaldecoder("utf-8")("replace")
-        last = len(ids) - 1
-        return [characters.decode(codec.decode([token]), final=i == last) for i, token in enumerate(ids)]
+        parts = [codec.token_bytes.get(token, b"") for token in ids or []]
+        return [characters.decode(part, final=i == len(parts)) for i, part in enumerate(parts, start=1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(ranks, SPLIT_PATTERN)
         for batch in (part for whole in batches for part in _slices(whole, pc.list_value_length(whole.column("ids")))):
-            lists = [ids.values.to_pylist() if ids.is_valid else [] for ids in batch.column("ids")]
             columns = {
                 "id": batch.column("id"),
                 "ids": batch.column("ids"),
-                "decoded": pa.array(map(codec.decode, lists), pa.binary()),
+                "decoded": codec.decode_batch(batch.column("ids")),
             }
             if with_texts:
-                columns["texts"] = pa.array([completed(codec, ids) for ids in lists], pa.list_(pa.string()))
+                columns["texts"] = pa.array([completed(codec, ids) for ids in batch.column("ids").to_pylist()], pa.list_(pa.string()))
             yield pa.RecordBatch.from_pydict(columns)
 
     picked = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))

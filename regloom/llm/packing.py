@@ -200,8 +200,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
     documents longer than a sequence are cut.  Other columns are ignored, and
     an empty table gives no rows.
     """
-    pieces = materialize(token_pieces(docs, tokenizer, capacity, with_ids=with_ids), "pieces")
-    return pack_pieces(pieces, capacity)
+    pieces = token_pieces(docs, tokenizer, capacity, with_ids=with_ids)
+    if not with_ids:
+        return pack_pieces(materialize(pieces, "pieces"), capacity)
+    # Only lengths decide where a piece goes, so the ids stay behind and are joined to their places.
+    stored = materialize(pieces.withColumn("stored_no", F.monotonically_increasing_id()), "pieces")
+    places = pack_pieces(stored.drop("ids"), capacity).select("stored_no", "sequence_id", "offset")
+    return stored.join(places, "stored_no").select(*pieces.columns, "sequence_id", "offset")
 
 
 def word_tokenizer() -> str:

@@ -79,13 +79,16 @@ class SubwordEncoder:
 
     It fits byte-level and whitespace-dropping tokenizers, whose tokens never
     reach over a single space or line break between two other characters, nor
-    from letters into the punctuation behind them.  The strings of special
-    tokens are ordinary text.
+    from letters into the punctuation behind them.  Where a text holds the string
+    of a special token it gets that token's id, as the library gives it, unless
+    ``special_as_text`` makes the string ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
+        self.library = Tokenizer.from_file(path)
+        self.special = [] if special_as_text else [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.bare = _Words(tokenizer, "")
         self.spaced = _Words(tokenizer, " ", self.bare)
 
@@ -93,6 +96,8 @@ class SubwordEncoder:
         """Token ids of a text as unsigned 32-bit integers; none for a null."""
         if not text:
             return np.empty(0, dtype="<u4")
+        if any(token in text for token in self.special):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4")
         first, *rest = text.split(" ")
         if not all(rest) or " \n" in text or "\n " in text or _OTHER_SPACE.search(text):
             first, *rest = _BETWEEN_WORDS.split(text)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -31,7 +32,7 @@ def codec(ranks) -> BytePairCodec:
 # Made-up texts: spaces of all kinds, contractions, scripts, emoji, control strings.
 ODD_TEXTS = [
     "", None, " ", "  ", "a", " a", "a ", "a  b   c\n\n d\t e", "it's they'LL we'd", "日本語のテキスト 漢字", "𝒳 👩‍👩‍👧 é é",
-    "ababababa abaaba", "x  y z \x1c\x1f \x85 q", "<|endoftext|> 50256", "no-space" * 3000, "1234567 12,5 ٣٤", "word " * 5000,
+    "ababababa abaaba", "x  y z \x1c\x1f \x85 q", "<|endoftext|> 50256", "no-space" * 3000, "1234567 12,5 ٣٤", "word " * 5000, "tab\t x\t  y \tz \n q\n\n r\ns.\nt\0 u",
 ]
 
 
@@ -40,7 +41,7 @@ ODD_TEXTS = [
 def test_any_text_gets_the_ids_of_the_rank_library(codec, plain, text):
     (ids,) = codec.encode_batch([text])
     assert ids.tolist() == plain.encode_ordinary(text)
-    assert codec.decode(ids) == text.encode()
+    assert codec.decode_batch(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [text.encode()]
 
 
 def test_odd_texts_come_back(spark, ranks, plain):

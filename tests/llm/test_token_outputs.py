@@ -34,7 +34,6 @@ def make_rows() -> list[tuple]:
 def test_encoding_equals_the_library(tokenizers_dir, name):
     path = os.path.join(tokenizers_dir, name)
     encoder, plain = SubwordEncoder(path), Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     for _, text, _ in make_rows() * 2:
         assert encoder.encode(text).tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
@@ -55,7 +54,6 @@ def test_any_token_can_be_read_alone():
 def test_token_files_round_trip(spark, tokenizers_dir, tmp_path):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = make_rows()
     folder = f"file://{tmp_path}/set"
     files = write_tokens(spark.createDataFrame(rows, SCHEMA), folder, path, file_tokens=5000)
@@ -110,7 +108,6 @@ def test_plan_opens_as_many_sequences_as_plain_best_fit():
 def test_packed_documents(spark, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = [*make_rows(), (None, "no id", ""), (None, "no id", "")]
     packed = pack_documents(spark.createDataFrame(rows, SCHEMA), path, capacity=256, with_ids=True).collect()
     want = []
