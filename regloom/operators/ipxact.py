@@ -10,6 +10,7 @@ spills instead of holding the whole tree in memory.
 Element order and content follow the schema: component -> memoryMaps ->
 memoryMap -> addressBlock* -> register* -> field* -> resets -> reset -> value.
 Optional ``modifiedWriteValue`` and ``readAction`` are omitted when null;
+a register without any width has size 0, and
 other null leaves are written as the text ``None``.  Text is escaped for
 ``&``, ``<`` and ``>``.
 """
@@ -122,7 +123,7 @@ def document_lines(
             "<ipxact:register>",
             leaf("name", "reg"),
             leaf("addressOffset", "address_offset"),
-            leaf("size", "size"),
+            leaf("size", F.coalesce("size", F.lit(0))),
         ).alias("line"),
     )
     reg_close = block_registers.select(

@@ -37,8 +37,9 @@ def corpus_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.regloom.corpus.root", DEFAULT_CORPUS_ROOT)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "workbook_files")
+def read_files(spark: SparkSession, folder: str, table: str = "workbook_files") -> DataFrame:
+    """A listing of uploads, with the place of each row."""
+    return S.with_places(read_table(spark, folder, table))
 
 
 def latest_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,11 +103,10 @@ def validate_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return file_diagnostics(records, file_analysis(records))
 
 
-def file_status(versions: DataFrame, records: DataFrame, analysis: CorpusAnalysis) -> DataFrame:
+def file_status(versions: DataFrame, diagnostics: DataFrame, analysis: CorpusAnalysis) -> DataFrame:
     """Outcome per version: converted or rejected, and its attached registers."""
-    diagnostics = file_diagnostics(records, analysis)
     rejected = diagnostics.filter(F.col("severity") == "error").select("workbook_id").distinct()
-    counts = analysis.attached.groupBy("workbook_id").agg(F.sum(F.size("registers")).alias("_regs"))
+    counts = analysis.block_register_counts.groupBy("workbook_id").agg(F.sum("n_registers").alias("_regs"))
     flagged = (
         versions.select("workbook_id", "path", "modification_time")
         .join(rejected.withColumn("_bad", F.lit(True)), on="workbook_id", how="left")
@@ -122,27 +122,27 @@ def file_status(versions: DataFrame, records: DataFrame, analysis: CorpusAnalysi
     )
 
 
-def convert_files(
-    files: DataFrame,
-    root: str,
-    out_dir: str,
-    replace: str = "all",
-    vendor_sheet: str = S.VENDOR_SHEET,
-    address_sheet: str = S.ADDRESS_SHEET,
+def convert_records(
+    versions: DataFrame, analysis: CorpusAnalysis, diagnostics: DataFrame, out_dir: str, replace: str = "all"
 ) -> dict[str, str]:
+    """Write diagnostics, documents and the status of decoded files below ``out_dir``.
+
+    The diagnostics are worked out once: what follows reads the written table.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in ("diagnostics", "documents", "status")}
+    diagnostics.write.mode("overwrite").parquet(paths["diagnostics"])
+    analysis.diagnostics = versions.sparkSession.read.parquet(paths["diagnostics"])
+    write_documents(analysis.document_lines, paths["documents"], replace=replace)
+    file_status(versions, analysis.diagnostics, analysis).write.mode("overwrite").parquet(paths["status"])
+    return paths
+
+
+def convert_files(files: DataFrame, root: str, out_dir: str, replace: str = "all") -> dict[str, str]:
     """Convert the current version of each file: documents, diagnostics, status."""
     versions = S.latest_workbook_files(files, root)
     records = materialize(S.decode_records(S.latest_contents(files, root)), "records")
-    analysis = file_analysis(records, vendor_sheet, address_sheet)
-    paths = {
-        "diagnostics": f"{out_dir}/diagnostics",
-        "documents": f"{out_dir}/documents",
-        "status": f"{out_dir}/status",
-    }
-    file_diagnostics(records, analysis).write.mode("overwrite").parquet(paths["diagnostics"])
-    write_documents(analysis.document_lines, paths["documents"], replace=replace)
-    file_status(versions, records, analysis).write.mode("overwrite").parquet(paths["status"])
-    return paths
+    analysis = file_analysis(records)
+    return convert_records(versions, analysis, file_diagnostics(records, analysis), out_dir, replace)
 
 
 def convert_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +185,7 @@ def read_status(spark: SparkSession, status_path: str) -> DataFrame:
 def read_current_documents(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(workbook_id, xml)`` of the workbooks whose newest version was converted."""
     current = read_status(spark, f"{out_dir}/status").where("status = 'converted'")
-    return read_documents(spark, f"{out_dir}/documents").join(current, "workbook_id", "left_semi")
+    return read_documents(spark, f"{out_dir}/documents", current)
 
 
 def merge_versions(
@@ -213,11 +213,12 @@ def merge_versions(
     # Each version is a workbook of its own while it is checked.
     name = S.workbook_id(F.col("path"), root)
     version = F.concat_ws(_SEP, name, F.unix_micros("modification_time"))
-    contents = S.distinct_versions(candidates.join(fresh, key, "left_semi"))
+    contents = S.pick_contents(candidates, fresh)
     records = materialize(S.decode_records(contents.select(version.alias("workbook_id"), "content")), "records")
     analysis = file_analysis(records)
+    found = analysis.diagnostics = materialize(file_diagnostics(records, analysis), "diagnostics")
     versions = fresh.withColumn("workbook_id", version)
-    outcomes = materialize(file_status(versions, records, analysis).withColumn("workbook_id", name), "outcomes")
+    outcomes = materialize(file_status(versions, found, analysis).withColumn("workbook_id", name), "outcomes")
 
     converted = checked.unionByName(outcomes).filter("status = 'converted'")
     newest = _newest_per_workbook(converted).select("workbook_id", "modification_time")
@@ -230,7 +231,7 @@ def merge_versions(
         labelled = part.withColumn("run", F.lit(label)).write.mode("overwrite").partitionBy("run")
         labelled.option("partitionOverwriteMode", "dynamic").parquet(path)
 
-    found = file_diagnostics(records, analysis).join(versions.select("workbook_id", "modification_time"), "workbook_id")
+    found = found.join(versions.select("workbook_id", "modification_time"), "workbook_id")
     add(found.withColumn("workbook_id", plain), f"{out_dir}/diagnostics")
     add(outcomes, status_path)
     return read_status(spark, status_path)
@@ -261,7 +262,6 @@ def source_name(folder: str) -> str:
 # -- changes between versions --------------------------------------------------
 
 
-
 def register_changes(files: DataFrame, root: str) -> DataFrame:
     """Registers added, removed or changed by each path's latest upload."""
     versions = files.select("path", "modification_time").distinct()
@@ -272,20 +272,19 @@ def register_changes(files: DataFrame, root: str) -> DataFrame:
     previous = versions.join(ranked, on="path").filter(F.col("modification_time") < F.col("latest_time")).groupBy(
         "path", "latest_time"
     ).agg(F.max("modification_time").alias("previous_time"))
-    pairs = previous.select("path", "latest_time", "previous_time")
-    wanted = pairs.select("path", F.col("latest_time").alias("modification_time"), F.lit("latest").alias("side")).unionByName(
-        pairs.select("path", F.col("previous_time").alias("modification_time"), F.lit("previous").alias("side"))
-    )
-    contents = S.distinct_versions(files).join(wanted, on=["path", "modification_time"])
-    keyed = contents.select(
-        F.concat_ws(_SEP, S.workbook_id(F.col("path"), root), F.col("side")).alias("workbook_id"), "content"
-    )
-    records = materialize(S.decode_records(keyed), "records")
-    tables = S.sheet_tables(records)
-    regs = RegisterChain(tables["register_rows"]).registers.select(
-        F.element_at(F.split("workbook_id", _SEP), 1).alias("workbook_id"),
-        F.element_at(F.split("workbook_id", _SEP), 2).alias("side"),
-        "sheet", "reg", F.struct("address_offset", "size", "fields").alias("value"),
+    pairs = materialize(previous.select("path", "latest_time", "previous_time"), "compared-versions")
+    wanted = pairs.select("path", F.explode(F.array("latest_time", "previous_time")).alias("modification_time"))
+    # Each version is a workbook of its own until its registers are known.
+    version = F.concat_ws(_SEP, "path", F.unix_micros("modification_time"))
+    contents = S.pick_contents(files, wanted).select(version.alias("workbook_id"), "content")
+    tables = S.sheet_tables(materialize(S.decode_records(contents), "records"))
+    sides = pairs.select(
+        S.workbook_id(F.col("path"), root).alias("name"),
+        "path",
+        F.explode(F.create_map(F.lit("latest"), "latest_time", F.lit("previous"), "previous_time")).alias("side", "modification_time"),
+    ).select("name", "side", version.alias("workbook_id"))
+    regs = RegisterChain(tables["register_rows"]).registers.join(sides, "workbook_id").select(
+        F.col("name").alias("workbook_id"), "side", "sheet", "reg", F.struct("address_offset", "size", "fields").alias("value")
     )
     latest = regs.filter(F.col("side") == "latest").select("workbook_id", "sheet", "reg", F.col("value").alias("new"))
     prior = regs.filter(F.col("side") == "previous").select("workbook_id", "sheet", "reg", F.col("value").alias("old"))

@@ -3,9 +3,10 @@
 ``workbook_files`` is a binary-file listing (``path``, ``modification_time``,
 ``length``, ``content``), as ``spark.read.format("binaryFile")`` gives it.  A
 path may hold several versions, and a version may be delivered twice.  The
-current version of a path is its newest; every reduction to it is an
-aggregate whose partial step runs before the shuffle, so repeated copies of a
-file are collapsed where they are read.
+current version of a path is its newest.  Versions are chosen by their names
+and times alone.  The bytes of a file never leave the task that reads them:
+the places of the chosen rows come to the tasks as bitmaps, one bit for each
+row of the listing, and the files are decoded where they lie.
 
 Decoding runs in ``mapInArrow`` tasks, one file at a time (``sources.xlsx``);
 the decoded records are stored so later stages read them, not the
@@ -30,6 +31,12 @@ RECORD_SCHEMA = (
 )
 
 
+# Column that tells where a row of a listing is stored.
+PLACE = "_place"
+# Size of one bitmap, which covers 32,768 rows, and how much of them each task may get.
+BITMAP_BYTES = 4096
+BROADCAST_BYTES = 256 << 20
+
 REGISTER_HEADERS = ("ADDR", "REG", "FIELD", "BIT", "WIDTH", "ATTRIBUTE", "DEFAULT", "DESCRIPTION")
 VENDOR_HEADERS = ("VENDOR", "LIBRARY", "NAME", "VERSION")
 ADDRESS_HEADERS = ("BLOCK", "OFFSET", "RANGE", "DESCRIPTION")
@@ -69,23 +76,46 @@ def latest_workbook_files(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def latest_contents(files: DataFrame, root: str) -> DataFrame:
-    """One row per path with the bytes of its newest version."""
-    newest = F.max_by(F.struct("modification_time", "length", "content"), "modification_time")
-    return files.groupBy("path").agg(newest.alias("_v")).select(
-        "path",
-        workbook_id(F.col("path"), root).alias("workbook_id"),
-        F.col("_v.modification_time").alias("modification_time"),
-        F.col("_v.length").alias("length"),
-        F.col("_v.content").alias("content"),
+def with_places(listing: DataFrame) -> DataFrame:
+    """A listing read from Parquet, with the file and row where each of its rows is stored."""
+    return listing.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE))
+
+
+def pick_contents(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``path``, ``modification_time``, ``length`` and ``content`` of the wanted versions, one row each.
+
+    ``wanted`` lists them by ``path`` and ``modification_time``.  If ``files``
+    comes from ``with_places``, contents are not shuffled.  The bitmaps are sent to all tasks
+    while they take less than ``BROADCAST_BYTES``; beyond that they are joined like any table.
+    """
+    version = ["path", "modification_time"]
+    columns = [*version, "length", "content"]
+    if PLACE not in files.columns:
+        one = F.max_by(F.struct("length", "content"), "length").alias("_v")
+        chosen = files.join(wanted, version, "left_semi").groupBy(*version).agg(one)
+        return chosen.select(*version, "_v.length", "_v.content")
+    # Rows count from 1 here, as the first bit of a bitmap stands for 1.
+    row = F.col(f"{PLACE}.row_index") + 1
+    first = files.join(wanted, version, "left_semi").groupBy(*version).agg(F.min(PLACE).alias(PLACE))
+    marks = materialize(
+        first.groupBy(F.col(f"{PLACE}.file_path").alias("_file"), F.bitmap_bucket_number(row).alias("_bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(row)).alias("_bits")
+        ),
+        "chosen-rows",
     )
+    small = marks.count() * BITMAP_BYTES < BROADCAST_BYTES
+    placed = files.select(*columns, F.col(f"{PLACE}.file_path").alias("_file"), F.bitmap_bucket_number(row).alias("_bucket"),
+                          F.bitmap_bit_position(row).alias("_bit"))
+    byte = "int(conv(hex(substring(_bits, int(_bit div 8) + 1, 1)), 16, 10))"
+    marked = placed.join(F.broadcast(marks) if small else marks, ["_file", "_bucket"])
+    return marked.where(f"getbit({byte}, int(_bit % 8)) = 1").select(*columns)
 
 
-def distinct_versions(files: DataFrame) -> DataFrame:
-    """One row per (path, modification_time); repeated deliveries count once."""
-    one = F.max_by(F.struct("length", "content"), "length")
-    return files.groupBy("path", "modification_time").agg(one.alias("_v")).select(
-        "path", "modification_time", F.col("_v.length").alias("length"), F.col("_v.content").alias("content")
+def latest_contents(files: DataFrame, root: str) -> DataFrame:
+    """One row per path with the bytes of its newest version."""
+    newest = files.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
+    return pick_contents(files, newest).select(
+        "path", workbook_id(F.col("path"), root).alias("workbook_id"), "modification_time", "length", "content"
     )
 
 

@@ -32,6 +32,10 @@ from xml.etree import ElementTree as ET
 OFFICE_DOCUMENT = "/officeDocument"
 SHARED_STRINGS = "/sharedStrings"
 
+# Limits of the format: the last column is XFD, and numbers are 64-bit floats.
+LAST_COLUMN = 16_383
+LARGEST_EXPONENT = 308
+
 _CELL_REF = re.compile(r"([A-Za-z]+)(\d+)")
 
 
@@ -111,12 +115,15 @@ def _shared_strings(z: zipfile.ZipFile, part: str | None) -> list[str]:
 
 
 def number_text(v: str) -> str:
-    """A stored number as text; whole numbers of any size are written without a fraction."""
+    """A stored number as text; whole numbers are written without a fraction.
+
+    Numbers beyond the range of the format stay as they are written.
+    """
     try:
         number = Decimal(v.strip())
     except InvalidOperation:
         return v
-    if number.is_finite() and number == number.to_integral_value():
+    if number.is_finite() and number.adjusted() <= LARGEST_EXPONENT and number == number.to_integral_value():
         return str(int(number))
     return v
 
@@ -130,6 +137,8 @@ def _column_index(ref: str | None, fallback: int) -> int:
     n = 0
     for ch in m.group(1).upper():
         n = n * 26 + (ord(ch) - 64)
+        if n > LAST_COLUMN + 1:
+            raise UnreadableWorkbook(f"no such column: {ref[:20]}")
     return n - 1
 
 

@@ -5,7 +5,7 @@ goes through the same upsert as the incremental job: versions newer than the
 status table's row for their workbook are converted, their documents replace
 older ones, their diagnostics are written under the batch's id, and the
 newest row per workbook wins.  A version arriving after a newer one of its
-path is skipped, and a repeated one counts once.
+path is checked as well but replaces nothing, and a repeated one counts once.
 
 The stream's checkpoint records which input files each batch took, so after
 a stop the query resumes with the next files; a batch re-run after a failure
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regloom.plans.file_jobs import merge_versions, read_status
+from regloom.sources.files import with_places
 
 FILE_SCHEMA = "path string, modification_time timestamp, length long, content binary"
 
@@ -43,7 +44,7 @@ def start_conversion_stream(
     reader = spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source)
+    stream = with_places(reader.parquet(source))
     writer = stream.writeStream.foreachBatch(convert_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

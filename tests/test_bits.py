@@ -66,6 +66,16 @@ def test_overlaps_equal_comparing_every_pair(spark):
     assert len(got) == len(want)
 
 
+def test_positions_of_any_length(spark):
+    far = "9" * 45
+    rows = [
+        (1, "r", far, "4", "0", 32), (2, "r", f"00{far[:-1]}8", "2", "0", 32), (3, "r", "1", "4", "0", 32),
+        (4, "r", "1" + far, "1", "0", 32), (5, "r", "30", "2", "0", 32),
+    ]
+    got = {r.row_no: (r.n_overlaps, r.past_size) for r in bits.field_bit_overlaps(_fields(spark, rows)).collect()}
+    assert got == {1: (1, True), 2: (1, True), 4: (0, True)}
+
+
 def test_reset_values_equal_plain_arithmetic(spark):
     rows = _random_fields(300)
     rows += [(9001, "two", "1", "7", "0x2", 8), (9002, "two", "0", "1", "1", 8)]

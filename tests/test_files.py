@@ -14,7 +14,7 @@ import pytest
 from builders import REGISTER_HEADER
 
 from regloom.sources import files as S
-from regloom.sources.xlsx import decode_workbook, open_error
+from regloom.sources.xlsx import decode_workbook, number_text, open_error
 
 ROOT = "file:/uploads/"
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -105,6 +105,17 @@ def test_broken_files_do_not_open(content):
     assert open_error(content) is not None
 
 
+def test_hostile_cells():
+    # Made-up cells that ask for billions of digits or columns.
+    assert number_text("1E999999999") == "1E999999999"
+    assert number_text("1E20") == "100000000000000000000"
+    content = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(xlsx(WORKBOOK))) as good, zipfile.ZipFile(content, "w") as bad:
+        for name in good.namelist():
+            bad.writestr(name, good.read(name).replace(b'r="B1"', b'r="ZZZZZZZ1"'))
+    assert "column" in open_error(content.getvalue())
+
+
 @pytest.fixture(scope="module")
 def uploads(spark):
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
@@ -148,3 +159,29 @@ def test_bound_register_rows(uploads):
     ]
     errors = records.filter("error IS NOT NULL").select("workbook_id").collect()
     assert [r[0] for r in errors] == ["b/page.xlsx"]
+
+
+def test_contents_are_not_shuffled(spark, uploads, tmp_path):
+    """Versions are chosen by name and time; their bytes stay in the task that reads them."""
+    uploads.repartition(3).write.parquet(f"{tmp_path}/files")
+    placed = S.latest_contents(S.with_places(spark.read.parquet(f"{tmp_path}/files")), ROOT)
+    plan = placed._jdf.queryExecution().executedPlan()
+    exchanges = [line for line in plan.toString().splitlines() if "Exchange" in line]
+    assert exchanges and not [line for line in exchanges if "BroadcastExchange" not in line]
+    want = {(r.workbook_id, r.modification_time, bytes(r.content)) for r in S.latest_contents(uploads, ROOT).collect()}
+    assert {(r.workbook_id, r.modification_time, bytes(r.content)) for r in placed.collect()} == want
+    assert placed.count() == 3
+
+
+def test_sheets_and_their_roles(spark):
+    # A made-up workbook with an empty sheet and blank cells behind its headers.
+    sheets = {"version": [["VENDOR", "LIBRARY", None, None]], "empty": [], " version": [["ADDR"], ["0x0", None]], "address_map": [["BLOCK"]]}
+    files = spark.createDataFrame([("wb", bytearray(xlsx(sheets))), ("page", bytearray(b"<html>"))], "workbook_id string, content binary")
+    listed = S.list_sheets(S.decode_records(files))
+    assert {(r.workbook_id, r.sheet_no, r.sheet, tuple(r["columns"])) for r in listed.collect()} == {
+        ("wb", 0, "version", ("VENDOR", "LIBRARY")), ("wb", 1, "empty", ()), ("wb", 2, " version", ("ADDR",)),
+        ("wb", 3, "address_map", ("BLOCK",))}
+    routed = S.route_sheets(listed.union(listed))
+    assert sorted((r.sheet_no, r.role) for r in routed.collect()) == [(0, "vendor"), (1, "register"), (2, "register"), (3, "address")]
+    named = S.route_sheets(listed, vendor_sheet=" version", address_sheet="empty")
+    assert sorted((r.sheet_no, r.role) for r in named.collect()) == [(0, "register"), (1, "address"), (2, "vendor"), (3, "register")]
