@@ -1,16 +1,18 @@
 """Validation rules: which workbooks can be converted, and why others cannot.
 
-Each rule is a filter or an anti-join that yields one row per offending item;
-``validate_workbooks`` reduces them to one row per workbook and broken rule.
+``sheet_faults`` checks all rows of a sheet in one pass, and
+``validate_workbooks`` gathers what the sheets of a workbook break into one
+row per workbook and rule.  The other functions list the offending items.
 Any error rejects its workbook; the only warning is ``block_without_sheet``.
 Rules cover every sheet, including sheets that no block names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regloom.functions import access_type
@@ -135,55 +137,90 @@ def reserved_only_registers(placed: DataFrame) -> DataFrame:
     )
 
 
-def _lacks(columns: DataFrame, names) -> F.Column:
-    return reduce(lambda a, b: a | b, [~F.array_contains(columns, F.lit(c)) for c in names])
+def sheet_faults(sized: DataFrame) -> DataFrame:
+    """Per register sheet, what its rows tell about it, found in one pass.
+
+    ``has_fields`` tells whether any field survives, ``bad_width`` and
+    ``bad_array_bound`` whether a width or an array bound is no 32-bit integer,
+    and ``unknown_attribute`` whether a surviving field has no known access code.
+    Array rows survive as a whole, so they are not repeated for this.
+    """
+    # Blank cells take the width above them, so a sheet has a bad width before and after filling or not at all.
+    spec = array_spec("head")
+    named = F.when(F.col("is_array"), F.col("start") <= F.col("end")).otherwise(F.col("field") != "")
+    survives = F.coalesce(named & F.col("is_array").isNotNull() & ~is_reserved_name("field"), F.lit(False))
+
+    def any_row(condition: Column) -> Column:
+        return F.coalesce(F.bool_or(condition), F.lit(False))
+
+    return sized.groupBy("workbook_id", "sheet").agg(
+        any_row(survives).alias("has_fields"),
+        any_row(F.col("width").isNotNull() & int_text("width").isNull()).alias("bad_width"),
+        any_row(bound_overflows(spec["start_text"]) | bound_overflows(spec["end_text"])).alias("bad_array_bound"),
+        any_row(survives & access_type("attribute").isNull()).alias("unknown_attribute"),
+    )
+
+
+def _lacks(columns: str, names: Sequence[str]) -> Column:
+    return F.size(F.array_except(F.array(*map(F.lit, names)), columns)) > 0
+
+
+def _rules(**broken: Column) -> Column:
+    """The names of the rules whose condition holds."""
+    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in broken.items())))
 
 
 def validate_workbooks(
     sheet_index: DataFrame,
     headers: DataFrame,
     address_rows: DataFrame,
-    missing: DataFrame,
-    widths: DataFrame,
-    bounds: DataFrame,
-    codes: DataFrame,
+    faults: DataFrame,
     orphans: DataFrame,
     vendor_sheet: str,
     address_sheet: str,
 ) -> DataFrame:
-    """One row per (workbook_id, rule) that holds, with its severity."""
-    workbooks = sheet_index.select("workbook_id").distinct()
-    vendor = sheet_index.filter(F.col("sheet") == F.lit(vendor_sheet)).select("workbook_id", "columns")
-    address = sheet_index.filter(F.col("sheet") == F.lit(address_sheet)).select("workbook_id", "columns")
-    with_rows = address_rows.select("workbook_id").distinct()
-
-    def rule(df: DataFrame, name: str) -> DataFrame:
-        return df.select("workbook_id").distinct().withColumn("rule", F.lit(name))
-
-    vendor_checked = vendor.join(headers, on="workbook_id", how="left")
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ("vendor", "library", "name", "version")])
-    # A header row exists whenever the join found one; all four null then
-    # still counts as a bad row, as does no row at all.
-    parts = [
-        rule(workbooks.join(vendor, on="workbook_id", how="left_anti"), "missing_vendor_sheet"),
-        rule(vendor_checked.filter(any_null), "bad_vendor_row"),
-        rule(
-            workbooks.join(address.join(with_rows, on="workbook_id", how="left_semi"), on="workbook_id", how="left_anti"),
-            "no_address_blocks",
-        ),
-        rule(vendor.filter(_lacks(F.col("columns"), VENDOR_COLUMNS)), "missing_column"),
-        rule(
-            address.filter(_lacks(F.col("columns"), ADDRESS_COLUMNS)).join(with_rows, on="workbook_id", how="left_semi"),
-            "missing_column",
-        ),
-        rule(missing, "missing_column"),
-        rule(widths, "bad_width"),
-        rule(bounds, "bad_array_bound"),
-        rule(codes, "unknown_attribute"),
-        rule(orphans, "block_without_sheet"),
-    ]
-    found = reduce(DataFrame.unionByName, parts).distinct()
-    severity = F.when(F.col("rule").isin(*WARNING_RULES), F.lit("warning")).otherwise(F.lit("error"))
-    return found.join(workbooks, on="workbook_id", how="left_semi").select(
-        "workbook_id", "rule", severity.alias("severity")
+    """One row per (workbook_id, rule) that holds, with its severity.
+
+    ``faults`` are the ``sheet_faults`` of the register sheets.  Each sheet
+    gives the rules that it breaks, and its workbook collects them.
+    """
+    is_vendor, is_address = F.col("sheet") == vendor_sheet, F.col("sheet") == address_sheet
+    is_register = ~is_vendor & ~is_address
+    with_blocks = address_rows.select("workbook_id").distinct().withColumn("has_blocks", F.lit(True))
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ("vendor", "library", "name", "version")])
+    identified = headers.filter(complete).select("workbook_id", F.lit(True).alias("identified"))
+    sheets = (
+        sheet_index.join(faults, ["workbook_id", "sheet"], "left")
+        .join(with_blocks, "workbook_id", "left")
+        .join(identified, "workbook_id", "left")
+    )
+    needed = F.when(F.col("has_fields"), _lacks("columns", REGISTER_COLUMNS)).otherwise(
+        _lacks("columns", [c for c in REGISTER_COLUMNS if c not in FIELD_ONLY_COLUMNS])
+    )
+    lacking = (
+        F.when(is_vendor, _lacks("columns", VENDOR_COLUMNS))
+        .when(is_address, _lacks("columns", ADDRESS_COLUMNS) & F.col("has_blocks").isNotNull())
+        .otherwise(needed)
     )
+    broken = _rules(
+        bad_vendor_row=is_vendor & F.col("identified").isNull(),
+        missing_column=lacking,
+        bad_width=is_register & F.col("bad_width"),
+        bad_array_bound=is_register & F.col("bad_array_bound"),
+        # A sheet without the column is reported for lacking it.
+        unknown_attribute=is_register & F.col("unknown_attribute") & F.array_contains("columns", "ATTRIBUTE"),
+    )
+    workbooks = sheets.groupBy("workbook_id").agg(
+        F.array_distinct(F.flatten(F.collect_set(broken))).alias("broken"),
+        F.bool_or(is_vendor).alias("has_vendor"),
+        F.bool_or(is_address & F.col("has_blocks").isNotNull()).alias("has_map"),
+    )
+    lonely = orphans.select("workbook_id").distinct().withColumn("orphan", F.lit(True))
+    absent = _rules(
+        missing_vendor_sheet=~F.col("has_vendor"),
+        no_address_blocks=~F.coalesce("has_map", F.lit(False)),
+        block_without_sheet=F.col("orphan"),
+    )
+    found = workbooks.join(lonely, "workbook_id", "left").select("workbook_id", F.explode(F.concat("broken", absent)).alias("rule"))
+    severity = F.when(F.col("rule").isin(*WARNING_RULES), F.lit("warning")).otherwise(F.lit("error"))
+    return found.select("workbook_id", "rule", severity.alias("severity"))

@@ -167,10 +167,7 @@ class CorpusAnalysis:
             self.sheet_index,
             self.headers,
             self.address_rows,
-            self.missing_columns,
-            self.bad_widths,
-            self.bad_array_bounds,
-            self.unknown_access_codes,
+            V.sheet_faults(self.chain.sized),
             self.orphan_blocks,
             c.vendor_sheet,
             c.address_sheet,
