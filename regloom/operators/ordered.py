@@ -5,24 +5,70 @@ order: filling blank cells from the row above, and numbering registers by
 their first row.  Written as one window per sheet, both would put a whole
 sheet into one task, and a single sheet can hold a large share of a corpus.
 
-Both are computed in two levels instead.  Rows are cut into chunks of at most
+Both are computed in levels instead.  Rows are cut into chunks of at most
 ``chunk_rows`` consecutive order values; the window runs per chunk, and a
-small per-chunk summary (one row per chunk) carries the state across chunks.
-Every task therefore sees at most ``chunk_rows`` rows of any group.
+summary with one row per chunk carries the state across chunks.  Where order
+values have large gaps there are nearly as many chunks as rows, so the
+summaries are cut into chunks and summed up in the same way.  Every window
+therefore sees at most ``chunk_rows`` rows of any group, as long as order
+values stay below ``chunk_rows`` to the power of ``LEVELS``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 1 << 14
 
+# Levels of chunks, the rows themselves included.
+LEVELS = 3
+
 _CHUNK = "_chunk"
 
 
+@dataclass(frozen=True)
+class _Carry:
+    """A state that is carried through the chunks of a group, such as a sum."""
+
+    # The state of some rows, in a window or a group; takes the column and its order.
+    of: Callable[[str, str], Column]
+    # The state of two stretches, the earlier one first.
+    join: Callable[[Column, Column], Column]
+
+
+_LAST = _Carry(
+    lambda c, order: F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))),
+    lambda earlier, later: F.coalesce(later, earlier),
+)
+_SUM = _Carry(lambda c, order: F.sum(c), lambda earlier, later: F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0)))
+_MAX = _Carry(lambda c, order: F.max(c), F.greatest)
+
+
+def _state_before(
+    parts: DataFrame, pcols: list[str], order: str, columns: Sequence[str], carry: _Carry, chunk_rows: int, levels: int = LEVELS - 1
+) -> DataFrame:
+    """Each row's key and the state of all earlier rows of its group, in ``columns``."""
+    upper = "_upper"
+    if levels > 1:
+        parts = parts.withColumn(upper, _chunk_of(order, chunk_rows))
+    cut = [*pcols, upper] if levels > 1 else pcols
+    earlier = Window.partitionBy(*cut).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # Inside a window the last value is found without comparing the order again.
+    over = [(F.last(c, ignorenulls=True) if carry is _LAST else carry.of(c, order)).over(earlier).alias(c) for c in columns]
+    local = parts.select(*cut, order, *over)
+    if levels == 1:
+        return local
+    summary = parts.groupBy(*cut).agg(*[carry.of(c, order).alias(c) for c in columns])
+    above = _state_before(summary, pcols, upper, columns, carry, chunk_rows, levels - 1)
+    above = above.select(*cut, *[F.col(c).alias(f"_above_{c}") for c in columns])
+    joined = [carry.join(F.col(f"_above_{c}"), F.col(c)).alias(c) for c in columns]
+    return local.join(above, cut).select(*pcols, order, *joined)
+
+
 def _chunk_of(order_col: str, chunk_rows: int):
     # Integer division is monotone in the order value, so chunks keep order.
     return F.expr(f"`{order_col}` div {int(chunk_rows)}")
@@ -55,12 +101,8 @@ def forward_fill(
     summary = keyed.groupBy(*pcols, _CHUNK).agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in fill_cols]
     )
-    before = Window.partitionBy(*pcols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *pcols,
-        _CHUNK,
-        *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in fill_cols],
-    )
+    before = _state_before(summary, pcols, _CHUNK, fill_cols, _LAST, chunk_rows)
+    carry = before.select(*pcols, _CHUNK, *[F.col(c).alias(f"_carry_{c}") for c in fill_cols])
 
     chunk = Window.partitionBy(*pcols, _CHUNK).orderBy(order_col)
     within = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -97,14 +139,8 @@ def ordinal(
     local = keyed.select("*", (F.row_number().over(chunk.orderBy(*order_cols)) - 1).alias("_local"))
     # Rows per chunk from a plain count, reduced map-side, not from the window.
     counts = keyed.groupBy(*pcols, _CHUNK).agg(F.count(F.lit(1)).alias("_rows"))
-    before = (
-        Window.partitionBy(*pcols)
-        .orderBy(_CHUNK)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = counts.select(
-        *pcols, _CHUNK, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
+    before = _state_before(counts, pcols, _CHUNK, ["_rows"], _SUM, chunk_rows)
+    offsets = before.select(*pcols, _CHUNK, F.coalesce("_rows", F.lit(0)).alias("_offset"))
     joined = local.join(offsets, on=[*pcols, _CHUNK], how="left")
     return joined.select(
         *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name)
@@ -128,10 +164,8 @@ def running_max(
     keyed = df.withColumn(_CHUNK, _chunk_of(order_cols[0], chunk))
     earlier = Window.partitionBy(*pcols, _CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = keyed.select("*", F.max(value).over(earlier).alias("_local"))
-    before = Window.partitionBy(*pcols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = keyed.groupBy(*pcols, _CHUNK).agg(F.max(value).alias("_max")).select(
-        *pcols, _CHUNK, F.max("_max").over(before).alias("_carry")
-    )
+    largest = keyed.groupBy(*pcols, _CHUNK).agg(F.max(value).alias("_carry"))
+    carry = _state_before(largest, pcols, _CHUNK, ["_carry"], _MAX, chunk)
     return local.join(carry, on=[*pcols, _CHUNK], how="left").select(
         *df.columns, F.greatest("_local", "_carry").alias(name)
     )
