@@ -188,44 +188,36 @@ def read_current_documents(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_documents(spark, f"{out_dir}/documents", current)
 
 
-def merge_versions(
-    files: DataFrame, root: str, status_path: str, out_dir: str, after=None, run: str = "all"
-) -> DataFrame:
-    """Check versions that no earlier run has checked and merge their outcomes in.
-
-    ``after`` limits the run to versions after that time (all when None).
-    Every new version is checked and gets diagnostics, late ones as well.
-    A workbook's document is that of its newest version that converts, so a
-    newer version with errors leaves it in place.  Each run adds parts of its
-    own, labelled with ``run`` and a digest of its versions, and the outcomes
-    come last: a run that was stopped leaves the earlier ones as they are, and
-    replaces its own parts when it is repeated.
+def convert_versions(files: DataFrame, fresh: DataFrame, root: str, status_path: str, out_dir: str, run: str) -> None:
+    """Check the ``fresh`` versions of ``files`` and add their outcomes, documents and diagnostics.
+
+    Every version is checked, late ones as well.  A workbook's document is that
+    of its newest version that converts, so a newer version with errors leaves
+    it in place.  Each run adds parts of its own, labelled with ``run`` and a
+    digest of its versions, and the outcomes come last: a run that was stopped
+    leaves the earlier ones as they are, and replaces its own parts when it is
+    repeated.  Nothing that earlier runs wrote is read.
     """
-    spark = files.sparkSession
-    candidates = files if after is None else files.filter(F.col("modification_time") > F.lit(after).cast("timestamp"))
-    checked = read_checked(spark, status_path)
     key = ["path", "modification_time"]
-    fresh = materialize(candidates.select(*key).distinct().join(checked.select(*key), key, "left_anti"), "new-versions")
-    if fresh.isEmpty():
-        return _newest_per_workbook(checked)
     digest = fresh.agg(F.sum(F.xxhash64(*key).cast("decimal(38,0)")), F.count(F.lit(1))).first()
     label = f"{run} {zlib.crc32(repr(tuple(digest)).encode()):08x}"
     # Each version is a workbook of its own while it is checked.
     name = S.workbook_id(F.col("path"), root)
     version = F.concat_ws(_SEP, name, F.unix_micros("modification_time"))
-    contents = S.pick_contents(candidates, fresh)
+    contents = S.pick_contents(files, fresh)
     records = materialize(S.decode_records(contents.select(version.alias("workbook_id"), "content")), "records")
     analysis = file_analysis(records)
     found = analysis.diagnostics = materialize(file_diagnostics(records, analysis), "diagnostics")
     versions = fresh.withColumn("workbook_id", version)
     outcomes = materialize(file_status(versions, found, analysis).withColumn("workbook_id", name), "outcomes")
 
-    converted = checked.unionByName(outcomes).filter("status = 'converted'")
-    newest = _newest_per_workbook(converted).select("workbook_id", "modification_time")
+    newest = _newest_per_workbook(outcomes.filter("status = 'converted'")).select(
+        "workbook_id", F.unix_micros("modification_time").alias("version")
+    )
     plain = F.substring_index("workbook_id", _SEP, 1)
-    current = newest.select(F.concat_ws(_SEP, "workbook_id", F.unix_micros("modification_time")).alias("workbook_id"))
+    current = newest.select(F.concat_ws(_SEP, "workbook_id", "version").alias("workbook_id"))
     lines = analysis.document_lines.join(current, "workbook_id", "left_semi")
-    write_documents(lines.withColumn("workbook_id", plain), f"{out_dir}/documents", replace="touched")
+    write_documents(lines.withColumn("workbook_id", plain), f"{out_dir}/documents", replace="touched", versions=newest)
 
     def add(part: DataFrame, path: str) -> None:
         labelled = part.withColumn("run", F.lit(label)).write.mode("overwrite").partitionBy("run")
@@ -234,6 +226,23 @@ def merge_versions(
     found = found.join(versions.select("workbook_id", "modification_time"), "workbook_id")
     add(found.withColumn("workbook_id", plain), f"{out_dir}/diagnostics")
     add(outcomes, status_path)
+
+
+def merge_versions(
+    files: DataFrame, root: str, status_path: str, out_dir: str, after=None, run: str = "all"
+) -> DataFrame:
+    """Check versions that no earlier run has checked, merge their outcomes in and return the status.
+
+    ``after`` limits the run to versions after that time (all when None).
+    """
+    spark = files.sparkSession
+    candidates = files if after is None else files.filter(F.col("modification_time") > F.lit(after).cast("timestamp"))
+    checked = read_checked(spark, status_path)
+    key = ["path", "modification_time"]
+    fresh = materialize(candidates.select(*key).distinct().join(checked.select(*key), key, "left_anti"), "new-versions")
+    if fresh.isEmpty():
+        return _newest_per_workbook(checked)
+    convert_versions(candidates, fresh, root, status_path, out_dir, run)
     return read_status(spark, status_path)
 
 

@@ -1,11 +1,15 @@
 """Conversion of spreadsheet files as they arrive, with Structured Streaming.
 
-New files of a binary-file listing are read as a stream.  Each micro-batch
-goes through the same upsert as the incremental job: versions newer than the
-status table's row for their workbook are converted, their documents replace
-older ones, their diagnostics are written under the batch's id, and the
-newest row per workbook wins.  A version arriving after a newer one of its
-path is checked as well but replaces nothing, and a repeated one counts once.
+New files of a binary-file listing are read as a stream.  The stream's state
+holds the name and time of every version seen, so a version that is delivered
+again counts once, in whichever batch it comes.  What is left of each
+micro-batch is converted: every version gets an outcome and diagnostics, and a
+workbook's document is that of its newest version that converts.  A version
+that arrives after a newer one replaces nothing.
+
+A batch reads neither the outcomes of earlier batches nor their documents, and
+file contents do not enter the state: they are read from the listing's own
+files when their versions are converted.
 
 The stream's checkpoint records which input files each batch took, so after
 a stop the query resumes with the next files; a batch re-run after a failure
@@ -14,10 +18,14 @@ rewrites exactly what it wrote before.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regloom.plans.file_jobs import merge_versions, read_status
-from regloom.sources.files import with_places
+from regloom.plans.file_jobs import convert_versions, read_status
+from regloom.session import materialize
+from regloom.sources.files import PLACE, with_places
 
 FILE_SCHEMA = "path string, modification_time timestamp, length long, content binary"
 
@@ -39,13 +47,19 @@ def start_conversion_stream(
     status_path = f"{out_dir}/status"
 
     def convert_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(batch, root, status_path, out_dir, run=f"batch {batch_id}")
+        fresh = materialize(batch, "new-versions")
+        # As many files as a batch takes; their names come as URIs.
+        places = [unquote(r[0]) for r in fresh.select("file").distinct().collect()]
+        if places:
+            files = with_places(fresh.sparkSession.read.schema(FILE_SCHEMA).parquet(*places))
+            convert_versions(files, fresh.drop("file"), root, status_path, out_dir, f"batch {batch_id}")
 
     reader = spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    stream = with_places(reader.parquet(source))
-    writer = stream.writeStream.foreachBatch(convert_batch).option("checkpointLocation", checkpoint_location)
+    versions = with_places(reader.parquet(source)).select("path", "modification_time", F.col(f"{PLACE}.file_path").alias("file"))
+    unseen = versions.dropDuplicates(["path", "modification_time"])
+    writer = unseen.writeStream.foreachBatch(convert_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

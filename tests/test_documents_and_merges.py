@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from test_files import xlsx
 
 from regloom.plans.analysis import CorpusAnalysis
-from regloom.plans.file_jobs import incremental_convert_files, merge_versions, read_current_documents
+from regloom.plans.file_jobs import incremental_convert_files, merge_versions, read_current_documents, read_outcomes
 from regloom.session import checkpoint_root
 from regloom.sources.ipxact_sink import read_documents, write_documents
 from regloom.sources.tables import Corpus
 from regloom.sources.xlsx import number_text
+from regloom.streaming.stream_convert import stream_convert
 
 ROOT = "file:/data/"
 SCHEMA = "path string, modification_time timestamp, length long, content binary"
@@ -78,6 +79,27 @@ def test_result_does_not_depend_on_the_cutoff(spark, tmp_path):
     assert [r[3] for r in results[0]] == ["rejected", "converted"]
 
 
+def test_stream_of_late_and_repeated_versions(spark, tmp_path):
+    """The stream stops after each listing and resumes with the next one."""
+    good, bad = good_file(), b"not a spreadsheet"
+    deliveries = [
+        [("a", 3, good), ("a", 3, good), ("b", 1, bad)],
+        [("a", 2, bad), ("a", 3, good), ("b", 2, good)],
+        [("a", 4, bad), ("c d", 1, good)],
+    ]
+    out = str(tmp_path / "out")
+    for i, versions in enumerate(deliveries):
+        listing(spark, versions).write.mode("append").parquet(f"{tmp_path}/arriving files")
+        status = stream_convert(spark, f"{tmp_path}/arriving files", out, f"{out}/_checkpoint", ROOT, files_per_batch=2)
+    assert {(r.workbook_id, r.modification_time.day, r.status) for r in status.collect()} == {
+        ("a", 4, "rejected"), ("b", 2, "converted"), ("c d", 1, "converted")}
+    outcomes = read_outcomes(spark, f"{out}/status").collect()
+    assert sorted((r.workbook_id, r.modification_time.day) for r in outcomes) == [
+        ("a", 2), ("a", 3), ("a", 4), ("b", 1), ("b", 2), ("c d", 1)]
+    assert {r.workbook_id for r in read_documents(spark, f"{out}/documents").collect()} == {"a", "b", "c d"}
+    assert {r.workbook_id for r in read_current_documents(spark, out).collect()} == {"b", "c d"}
+
+
 def test_checkpoint_folder_stays_the_same(spark):
     assert len({checkpoint_root(spark) for _ in range(200)}) == 1
 
