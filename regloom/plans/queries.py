@@ -20,10 +20,11 @@ from regloom.functions.parse import base_address as parse_base_address
 from regloom.functions.parse import bit_offset as parse_bit_offset
 from regloom.operators import bits
 from regloom.operators import reports as R
+from regloom.operators.firmware import firmware_constants, header_lines
 from regloom.plans import convert as C
 from regloom.plans.analysis import CorpusAnalysis
-from regloom.session import output_root
-from regloom.sources.ipxact_sink import read_documents, write_documents
+from regloom.session import materialize, output_root
+from regloom.sources.ipxact_sink import export_documents, read_documents, write_documents
 from regloom.sources.tables import read_corpus
 
 
@@ -316,6 +317,17 @@ def write_ipxact(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, path)
 
 
+def firmware_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a C header for each converted workbook; return the constants."""
+    a = analyze(spark, folder)
+    a.diagnostics = materialize(a.diagnostics, "diagnostics")
+    constants = materialize(firmware_constants(a.absolute_register_map, a.memory_map_fields), "constants")
+    target = f"{output_root(spark)}/firmware"
+    write_documents(header_lines(constants, a.converted), f"{target}/documents")
+    export_documents(spark, f"{target}/documents", f"{target}/headers", ".h").count()
+    return constants
+
+
 def convert_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Run the conversion job; return the documents as written."""
     paths = C.convert_corpus(analyze(spark, folder), f"{output_root(spark)}/conversion")

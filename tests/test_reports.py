@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 from builders import ADDRESS_HEADER, REGISTER_HEADER, VENDOR_HEADER, corpus_from_workbooks
 
+from regloom.operators.firmware import firmware_constants, header_lines
 from regloom.plans import queries as q
 from regloom.sources.tables import TABLES
 
@@ -70,6 +71,14 @@ EXPECTED = {
     "duplicate_register_names": {("a", "uart", "ctrl", ("0x0", "0x10"))},
     "shared_address_registers": {("a", "uart", "0x10", ("ctrl", "other"))},
     "reserved_only_registers": {("a", "uart", "stat", 1)},
+    "firmware_headers": {
+        ("a", "UART_CTRL_ADDR", "0x1000"), ("a", "UART_BUF_0_ADDR", "0x1008"), ("a", "UART_BUF_1_ADDR", "0x100C"),
+        ("a", "UART_ALIAS_ADDR", "0x100C"), ("a", "UART_OTHER_ADDR", "0x1010"), ("a", "UART_CTRL_EN_MASK", "0x1"),
+        ("a", "UART_CTRL_MODE_MASK", "0xFFFFFFFE"), ("a", "UART_CTRL_LATE_MASK", "0xFFFF"),
+        ("a", "UART_BUF_0_DATA_MASK", "0xFFFFFFFF"), ("a", "UART_BUF_1_DATA_MASK", "0xFFFFFFFF"),
+        ("a", "UART_ALIAS_X_MASK", "0xFFFFFFFF"), ("a", "UART_OTHER_Y_MASK", "0x1FFFE"),
+        ("b", "REGS_CTRL_ADDR", "0x0"), ("b", "REGS_CTRL_EN_MASK", "0x1"),
+    },
     "approx_field_name_counts": {("en", 2), ("mode", 1), ("data", 2), ("late", 1), ("x", 1), ("y", 1)},
     "build_register_catalog": {("fields", 9, 3), ("registers", 7, 3), ("blocks", 7, 3), ("components", 2, 2), ("diagnostics", 2, 2)},
 }
@@ -95,3 +104,25 @@ def test_report(spark, folder, name):
 def test_estimated_registers_by_vendor(spark, folder):
     [row] = q.approx_distinct_registers_by_vendor(spark, folder).collect()
     assert row.vendor == "acme" and row.est_registers == pytest.approx(5, rel=0.05)
+
+
+def test_constants_without_a_clear_value(spark):
+    registers = spark.createDataFrame(
+        [("w", "uart", "Ctrl", "0x0"), ("w", "uart", "ctrl", "0x4"), ("w", "2nd", "größe 𝒳", None)],
+        "workbook_id string, block string, reg string, absolute_address string",
+    )
+    masks = [("tx-en", "4", "2"), ("all", "0", "64"), ("top", "63", "1"), ("past", "63", "2"), ("none", None, "1"), ("zero", "0", "0"),
+             ("same", "1", "1"), ("SAME", "1", "1")]
+    fields = spark.createDataFrame(
+        [("w", "uart", "c", *m) for m in masks],
+        "workbook_id string, block string, reg string, field string, bit_offset string, bit_width string",
+    )
+    constants = firmware_constants(registers, fields)
+    assert {r["name"]: r["value"] for r in constants.collect()} == {
+        "UART_CTRL_ADDR": None, "_2ND_GR__E___ADDR": None, "UART_C_TX_EN_MASK": "0x30", "UART_C_ALL_MASK": "0xFFFFFFFFFFFFFFFF",
+        "UART_C_TOP_MASK": "0x8000000000000000", "UART_C_PAST_MASK": None, "UART_C_NONE_MASK": None, "UART_C_ZERO_MASK": None,
+        "UART_C_SAME_MASK": "0x2",
+    }
+    lines = [r.line for r in header_lines(constants, registers.select("workbook_id").distinct()).orderBy("key").collect()]
+    assert lines[0] == "#pragma once" and "#define UART_C_TX_EN_MASK 0x30ULL" in lines and lines[-1] == ""
+    assert "/* UART_CTRL_ADDR has no clear value */" in lines
