@@ -38,7 +38,6 @@ from regloom.functions.parse import (
 )
 from regloom.operators.ordered import DEFAULT_CHUNK_ROWS, forward_fill as fill_down, ordinal
 from regloom.session import materialize
-from regloom.sources.tables import distinct_rows
 
 SHEET_KEY = ("workbook_id", "sheet")
 ROW_KEY = ("workbook_id", "sheet", "row_no")
@@ -243,18 +242,9 @@ class RegisterChain:
         self.chunk_rows = chunk_rows
         self.materialize = materialize
 
-    def reset(self, keep: tuple[str, ...] = ()) -> None:
-        """Forget built stages (except ``keep``) so they are rebuilt on use."""
-        fixed = ("register_rows", "chunk_rows", "materialize", *keep)
-        for name in [k for k in vars(self) if k not in fixed]:
-            del self.__dict__[name]
-
     def _kept(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.materialize else df
 
-    def _distinct(self, columns) -> DataFrame:
-        return distinct_rows(self.register_rows, "register_rows", [*ROW_KEY, *columns])
-
     @cached_property
     def filled(self) -> DataFrame:
         """Filled rows without descriptions, as the rest of the chain reads them."""

@@ -20,6 +20,7 @@ from regloom.operators import validate as V
 from regloom.operators.ipxact import document_lines, render_documents
 from regloom.operators.ordered import DEFAULT_CHUNK_ROWS
 from regloom.operators.registers import RegisterChain
+from regloom.session import materialize
 from regloom.sources.tables import Corpus
 
 
@@ -235,6 +236,8 @@ class CorpusAnalysis:
 
     @cached_property
     def document_lines(self) -> DataFrame:
+        # Every part of the documents starts from these workbooks.
+        self.converted = materialize(self.converted, "converted")
         return document_lines(
             self.converted_headers, self.converted_blocks, self.block_registers, self.memory_map_fields
         )
