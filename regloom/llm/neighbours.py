@@ -9,12 +9,16 @@ found: at 1 the search is exact, above it more of the tree is skipped.
 
 Inner products are no distances, so every vector gets one more component that
 brings it to the length of the longest.  The nearest by Euclidean distance is
-then the one with the largest inner product.
+then the one with the largest inner product.  If lengths differ much, the new
+component would outweigh all others and leave nothing to tell vectors apart.
+So vectors of similar length have a tree of their own.  The trees are searched
+from the longest vectors to the shortest, and a query leaves out those whose
+vectors are too short to reach what it has found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -27,6 +31,12 @@ SHARD_VECTORS = 8192
 #: Queries that search a shard together.
 BLOCK_QUERIES = 8192
 LEAF_VECTORS = 128
+#: The longest vector of a tree is less than so many times as long as its shortest.
+BAND_LENGTHS = 1.25
+#: How far rounding may move a product or a squared distance of vectors of length one.
+ROUNDING = 1e-12
+#: Components multiplied at once.
+COMPARED_NUMBERS = 1 << 22
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -50,26 +60,19 @@ class VantageTree:
         inner, outer = far[order[half - 1]], far[order[half]]
         return centre, inner, outer, self._build(rows[order[:half]]), self._build(rows[order[half:]])
 
-    def search(self, queries: np.ndarray, k: int, relax: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the ``k`` nearest points of each query, and their squared distances.
+    def walk(
+        self,
+        queries: np.ndarray,
+        reach: Callable[[np.ndarray], np.ndarray],
+        look: Callable[[np.ndarray, np.ndarray], None],
+    ) -> None:
+        """Call ``look(rows, active)`` for each leaf and the queries that come to it.
 
         All queries go through the tree together: first each one to the leaf
-        it falls into, for a first set of neighbours, then through the rest.
+        it falls into, then to all others with points within ``reach(active)``,
+        the distance that still matters to these queries.  Negative infinity
+        keeps a query out of the tree.
         """
-        k = min(k, len(self.points))
-        # Rounding may move a squared distance by about so much.
-        slack = 1e-12 * float((self.points**2).sum(axis=1).max())
-        best = np.full((len(queries), k), np.inf)
-        rows = np.full((len(queries), k), -1)
-
-        def look(leaf: np.ndarray, active: np.ndarray) -> None:
-            points = self.points[leaf]
-            far = (queries[active] ** 2).sum(axis=1)[:, None] - 2 * queries[active] @ points.T + (points**2).sum(axis=1)
-            both = np.concatenate([best[active], np.maximum(far, 0)], axis=1)
-            names = np.concatenate([rows[active], np.broadcast_to(leaf, far.shape)], axis=1)
-            keep = np.argpartition(both, k - 1, axis=1)[:, :k]
-            best[active], rows[active] = np.take_along_axis(both, keep, 1), np.take_along_axis(names, keep, 1)
-
         home = np.full(len(queries), -1)
 
         def visit(node, active: np.ndarray, number: int, first: bool) -> None:
@@ -78,25 +81,77 @@ class VantageTree:
             if isinstance(node, np.ndarray):
                 if first:
                     home[active] = number
-                look(node, active if first else active[home[active] != number])
+                else:
+                    active = active[home[active] != number]
+                if len(active):
+                    look(node, active)
                 return
             centre, inner, outer, near, rest = node
             far = np.linalg.norm(queries[active] - centre, axis=1)
             if first:
                 inside = far <= (inner + outer) / 2
-                goes_near, goes_rest = inside, ~inside
+                visit(near, active[inside], 2 * number, True)
+                visit(rest, active[~inside], 2 * number + 1, True)
             else:
-                reach = np.sqrt(best[active].max(axis=1) + slack) / relax
-                goes_near, goes_rest = far - inner <= reach, None
-            visit(near, active[goes_near], 2 * number, first)
-            if not first:
-                reach = np.sqrt(best[active].max(axis=1) + slack) / relax
-                goes_rest = outer - far <= reach
-            visit(rest, active[goes_rest], 2 * number + 1, first)
+                visit(near, active[far - inner <= reach(active)], 2 * number, False)
+                visit(rest, active[outer - far <= reach(active)], 2 * number + 1, False)
+
+        for first in (True, False):
+            everyone = np.arange(len(queries))
+            visit(self.root, everyone[reach(everyone) >= 0], 1, first)
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Length of each row; components are scaled first, since their squares may leave the range of doubles."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
 
-        visit(self.root, np.arange(len(queries)), 1, True)
-        visit(self.root, np.arange(len(queries)), 1, False)
-        return rows, best
+
+def search(
+    vectors: np.ndarray, asks: np.ndarray, k: int, relax: float = 1.0, leaf: int = LEAF_VECTORS
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the ``k`` vectors with the largest inner product for each of ``asks``, and the products.
+
+    The best come first, ties in the order of the rows.  No vector is zero.
+    """
+    k = min(k, len(vectors))
+    scores, rows = np.full((len(asks), k), -np.inf), np.full((len(asks), k), len(vectors))
+    lengths, ask_lengths = _lengths(vectors), _lengths(asks)
+    directions = np.column_stack([asks / ask_lengths[:, None], np.zeros(len(asks))])
+
+    def compare(found: np.ndarray, active: np.ndarray) -> None:
+        rough = asks[active] @ vectors[found].T
+        # A product can be off by rounding, so what comes close to the last place is worked out the same way for all.
+        least = scores[active, -1] - ROUNDING * ask_lengths[active] * lengths[found].max()
+        query, point = np.nonzero(rough >= least[:, None])
+        exact = np.full(rough.shape, -np.inf)
+        exact[query, point] = (asks[active[query]] * vectors[found[point]]).sum(axis=1)
+        changed = np.unique(query)
+        active, exact = active[changed], exact[changed]
+        both = np.concatenate([scores[active], exact], axis=1)
+        names = np.concatenate([rows[active], np.broadcast_to(found, exact.shape)], axis=1)
+        keep = np.lexsort((names, -both), axis=1)[:, :k]
+        scores[active], rows[active] = np.take_along_axis(both, keep, 1), np.take_along_axis(names, keep, 1)
+
+    band = np.floor(np.log(lengths.max() / lengths) / np.log(BAND_LENGTHS))
+    for number in np.unique(band):
+        members = np.flatnonzero(band == number)
+        longest = lengths[members].max()
+        share = lengths[members] / longest
+        lifted = np.column_stack([vectors[members] / longest, np.sqrt(np.maximum(1 - share**2, 0))])
+
+        def reach(active: np.ndarray) -> np.ndarray:
+            # Squared distance, in the lifted band, of a vector with the score of the last place.
+            square = 2 - 2 * (scores[active, -1] / ask_lengths[active] / longest) + ROUNDING
+            return np.where(square < 0, -np.inf, np.sqrt(np.maximum(square, 0)) / relax)
+
+        def look(leaf_rows: np.ndarray, active: np.ndarray) -> None:
+            step = max(1, COMPARED_NUMBERS // (len(leaf_rows) * vectors.shape[1]))
+            for at in range(0, len(active), step):
+                compare(members[leaf_rows], active[at : at + step])
+
+        VantageTree(lifted, leaf).walk(directions, reach, look)
+    return rows, scores
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -127,11 +182,8 @@ def nearest_neighbours(
     first ``k``.  Other columns are ignored.
     """
     known, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
-    squares = "aggregate(v, 0d, (s, x) -> s + x * x)"
-    total, longest = known.agg(F.count(F.lit(1)), F.max(F.expr(squares))).first()
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
-    shards = max(1, -(-total // SHARD_VECTORS))
-    longest = longest or 0.0
+    shards = max(1, -(-known.count() // SHARD_VECTORS))
 
     same = Window.partitionBy("v").orderBy("id")
     dealt = (
@@ -148,18 +200,16 @@ def nearest_neighbours(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         points = points.sort_values("id")
         ids, base, asks = points["id"].to_numpy(), np.stack(points["v"]), np.stack(wanted["v"])
-        # One point for equal vectors, so that ties never depend on the order of a tree.
-        distinct, group = np.unique(base, axis=0, return_inverse=True)
+        # One point for equal vectors, in the order of their smallest ids.
+        _, first, group = np.unique(base, axis=0, return_index=True, return_inverse=True)
+        order = np.argsort(first)
         members = np.split(np.argsort(group, kind="stable"), np.cumsum(np.bincount(group))[:-1])
-        lift = np.sqrt(np.maximum(longest - (distinct**2).sum(axis=1), 0))
-        rows, _ = VantageTree(np.column_stack([distinct, lift])).search(
-            np.column_stack([asks, np.zeros(len(asks))]), k + 1, relax
-        )
+        rows, scores = search(base[first[order]], asks, k + 1, relax)
         found = []
-        for query_id, ask, near in zip(wanted["id"], asks, rows):
-            near = near[near >= 0]
-            scores = (distinct[near] * ask).sum(axis=1)
-            hits = [(-s, ids[m]) for s, n in zip(scores, near) for m in members[n] if ids[m] != query_id]
+        for query_id, near, products in zip(wanted["id"], rows, scores):
+            reached = near < len(order)
+            near, products = order[near[reached]], products[reached]
+            hits = [(-s, ids[m]) for s, n in zip(products, near) for m in members[n] if ids[m] != query_id]
             found += [(query_id, vec_id, -s) for s, vec_id in sorted(hits)[:k]]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from regloom.llm.neighbours import VantageTree, nearest_neighbours
+from regloom.llm.neighbours import RELAX, VantageTree, nearest_neighbours, search
 from regloom.llm.urls import RULES, judge_urls
 
 VECTORS = "vec_id long, embedding array<float>, score string, shard int"
@@ -45,12 +45,49 @@ def test_exact_search_equals_brute_force_and_relaxed_search_is_close(spark):
         assert relax > 1 or got == want
 
 
-def test_relaxed_tree_looks_at_fewer_points():
+def test_tree_finds_the_nearest_and_leaves_out_most_points():
     draw = np.random.default_rng(1)
     points = draw.normal(size=(4000, 3))
-    rows, far = VantageTree(points, leaf=16).search(points[:50], 5)
-    want = np.sort(((points[:50, None] - points[None]) ** 2).sum(axis=2), axis=1)[:, :5]
-    assert np.allclose(np.sort(far, axis=1), want)
+    asks = points[:50]
+    far = np.sqrt(((asks[:, None] - points[None]) ** 2).sum(axis=2))
+    fifth = np.sort(far, axis=1)[:, 4]
+    seen = np.zeros(far.shape, dtype=int)
+
+    def look(rows, active):
+        seen[np.ix_(active, rows)] += 1
+
+    VantageTree(points, leaf=16).walk(asks, lambda active: fifth[active], look)
+    assert seen[far <= fifth[:, None]].all() and seen.max() == 1
+    assert seen.mean() < 0.2
+
+
+def recall(vectors: np.ndarray, asks: np.ndarray, k: int, relax: float) -> float:
+    rows, _ = search(vectors, asks, k, relax)
+    want = np.argsort(-(asks @ vectors.T), axis=1, kind="stable")[:, :k]
+    return np.mean([len(set(r) & set(w)) / k for r, w in zip(rows, want)])
+
+
+def test_vectors_of_very_different_lengths():
+    draw = np.random.default_rng(7)
+    centres = draw.normal(size=(40, 32))
+    base = centres[draw.integers(0, 40, 5000)] + 0.4 * draw.normal(size=(5000, 32))
+    one_long = np.where(np.arange(5000) == 17, 30.0, 1.0)
+    for lengths in (np.ones(5000), one_long, 10 ** draw.uniform(0, 3, 5000), 10 ** draw.uniform(-200, -190, 5000)):
+        vectors = base / np.linalg.norm(base, axis=1)[:, None] * lengths[:, None]
+        assert recall(vectors, vectors[::20], 20, 1.0) == 1
+        assert recall(vectors, vectors[::20], 20, RELAX) >= 0.9
+
+
+def test_ties_between_different_vectors_go_to_the_smaller_id(spark):
+    draw = random.Random(3)
+    # All have the same product with the query, which has a one in its first place only.
+    rows = [(i, [1.0, *(float(draw.randrange(-9, 9)) for _ in range(5))], "", 0) for i in range(1, 400)]
+    draw.shuffle(rows)
+    table = spark.createDataFrame([*rows, (0, [1.0] + [0.0] * 5, "", 0)], VECTORS)
+    for relax in (1.0, RELAX):
+        found = nearest_neighbours(table, table.where("vec_id = 0"), relax=relax).orderBy("rank").collect()
+        assert len(found) == 20 and {r.score for r in found} == {1.0}
+        assert relax > 1 or [r.vec_id for r in found] == list(range(1, 21))
 
 
 def test_few_or_no_vectors(spark):
