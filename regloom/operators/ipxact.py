@@ -37,7 +37,7 @@ COMPONENT_OPEN = (
 DOCUMENT_CLOSE = "</ipxact:memoryMap></ipxact:memoryMaps></ipxact:component>"
 
 # Parts of a block and places in a register, in document order.
-_OPEN, _CONTENT, _CLOSE = 0, 1, 2
+OPEN, CONTENT, CLOSE = 0, 1, 2
 
 
 def escape(c: Column) -> Column:
@@ -61,7 +61,9 @@ def _line(*parts: Column | str) -> Column:
     return F.concat_ws("", *cols)
 
 
-def _key(section: int, block_no=0, part=_OPEN, reg_no=0, place=_OPEN, row_no=0, n=0) -> Column:
+def place_key(section: int, block_no=0, part=OPEN, reg_no=0, place=OPEN, row_no=0, n=0) -> Column:
+    """Sort key of a line of a document."""
+
     def c(v, t):
         return v.cast(t) if isinstance(v, Column) else F.lit(v).cast(t)
 
@@ -88,7 +90,7 @@ def document_lines(
     """
     head = headers.select(
         "workbook_id",
-        _key(0).alias("key"),
+        place_key(0).alias("key"),
         _line(
             COMPONENT_OPEN,
             leaf("vendor", "vendor"),
@@ -99,10 +101,10 @@ def document_lines(
             leaf("name", "name"),
         ).alias("line"),
     )
-    tail = headers.select("workbook_id", _key(2).alias("key"), F.lit(DOCUMENT_CLOSE).alias("line"))
+    tail = headers.select("workbook_id", place_key(2).alias("key"), F.lit(DOCUMENT_CLOSE).alias("line"))
     block_open = blocks.select(
         "workbook_id",
-        _key(1, F.col("block_no"), _OPEN).alias("key"),
+        place_key(1, F.col("block_no"), OPEN).alias("key"),
         _line(
             "<ipxact:addressBlock>",
             leaf("name", "name"),
@@ -113,12 +115,12 @@ def document_lines(
     )
     block_close = blocks.select(
         "workbook_id",
-        _key(1, F.col("block_no"), _CLOSE).alias("key"),
+        place_key(1, F.col("block_no"), CLOSE).alias("key"),
         F.lit("</ipxact:addressBlock>").alias("line"),
     )
     reg_open = block_registers.select(
         "workbook_id",
-        _key(1, F.col("block_no"), _CONTENT, F.col("reg_no"), _OPEN).alias("key"),
+        place_key(1, F.col("block_no"), CONTENT, F.col("reg_no"), OPEN).alias("key"),
         _line(
             "<ipxact:register>",
             leaf("name", "reg"),
@@ -128,12 +130,12 @@ def document_lines(
     )
     reg_close = block_registers.select(
         "workbook_id",
-        _key(1, F.col("block_no"), _CONTENT, F.col("reg_no"), _CLOSE).alias("key"),
+        place_key(1, F.col("block_no"), CONTENT, F.col("reg_no"), CLOSE).alias("key"),
         F.lit("</ipxact:register>").alias("line"),
     )
     fields = block_fields.select(
         "workbook_id",
-        _key(1, F.col("block_no"), _CONTENT, F.col("reg_no"), _CONTENT, F.col("row_no"), F.col("n")).alias("key"),
+        place_key(1, F.col("block_no"), CONTENT, F.col("reg_no"), CONTENT, F.col("row_no"), F.col("n")).alias("key"),
         _line(
             "<ipxact:field>",
             leaf("name", "field"),

@@ -18,7 +18,7 @@ from regloom.functions import write_effect as decode_write
 from regloom.functions.parse import array_spec as parse_array_spec
 from regloom.functions.parse import base_address as parse_base_address
 from regloom.functions.parse import bit_offset as parse_bit_offset
-from regloom.operators import bits
+from regloom.operators import bits, document_check, manual
 from regloom.operators import reports as R
 from regloom.operators.firmware import firmware_constants, header_lines
 from regloom.plans import convert as C
@@ -328,6 +328,28 @@ def firmware_headers(spark: SparkSession, folder: str) -> DataFrame:
     return constants
 
 
+def register_manual(spark: SparkSession, folder: str) -> DataFrame:
+    """Write an HTML manual for each converted workbook; return its fields with their descriptions."""
+    a = analyze(spark, folder)
+    a.diagnostics = materialize(a.diagnostics, "diagnostics")
+    a.converted = materialize(a.converted, "converted")
+    texts = manual.row_descriptions(a.corpus.register_rows)
+    fields = materialize(manual.describe_fields(a.memory_map_fields, texts), "described")
+    lines = manual.manual_lines(a.converted_headers, a.converted_blocks, a.block_registers, fields)
+    target = f"{output_root(spark)}/manuals"
+    write_documents(lines, f"{target}/documents")
+    export_documents(spark, f"{target}/documents", f"{target}/pages", ".html").count()
+    return fields.select(*manual.COLUMNS)
+
+
+def check_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Names and numbers in the documents that tools reading them cannot use."""
+    a = analyze(spark, folder)
+    a.converted = materialize(a.converted, "converted")
+    fields = materialize(a.memory_map_fields, "document-fields")
+    return document_check.check_documents(a.converted_headers, a.converted_blocks, a.block_registers, fields)
+
+
 def convert_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Run the conversion job; return the documents as written."""
     paths = C.convert_corpus(analyze(spark, folder), f"{output_root(spark)}/conversion")
