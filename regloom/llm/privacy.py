@@ -38,6 +38,34 @@ _MOD_97 = """aggregate(
     r -> r = 1)"""
 
 
+# Length of the account numbers (IBAN) of each country, from their public registry.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29,
+    "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29,
+    "ES": 24, "FI": 18, "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28,
+    "HN": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20,
+    "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19,
+    "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29,
+    "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24,
+    "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+    "YE": 30,
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of exactly their country's length, in one piece or in groups of four.
+
+    A word in capitals behind the number is then not taken for a part of it.
+    """
+    forms = []
+    for length in sorted(set(IBAN_LENGTHS.values())):
+        countries = "|".join(c for c, n in IBAN_LENGTHS.items() if n == length)
+        fours, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}{last}")
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -84,7 +112,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         r"[A-Z]{2}[0-9]{2}",
         check=_MOD_97,
         context="iban|account",
@@ -98,10 +126,13 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|[0-9a-f]{16,64})(?![A-Za-z0-9])",
-        r"AKIA|[0-9a-f]{16}",
+        # Keys that well-known services begin in a fixed way, and hexadecimal ones.
+        r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,200}|"
+        r"AIza[A-Za-z0-9_-]{35}|sk_(?:live|test)_[A-Za-z0-9]{16,200}|[0-9a-f]{16,64})(?![A-Za-z0-9])",
+        r"AKIA|gh[opsur]_|xox[abprs]-|AIza|sk_(?:live|test)_|[0-9a-f]{16}",
         score=0.3,
-        context="token|password|passwd|secret|key|akia",
+        # The first characters of a key stand at the end of its context.
+        context="token|password|passwd|secret|key|akia|(?:gh[opsur]_|xox[abprs]|aiza|sk_[lt])$",
     ),
 )
 
