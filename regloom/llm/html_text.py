@@ -49,6 +49,31 @@ _MARKED = re.compile(
     re.IGNORECASE,
 )
 
+#: Inside an article, also names made up of what a container holds and a word for the container.
+_MARKED_PART = re.compile(
+    r"(?:^|\s)(?:(?:ads?|adverts?|comments?|cookies?|newsletter|promo|related|shar(?:e|ing)|social|sponsored|subscribe)"
+    r"[-_]+(?:area|bar|block|box|buttons?|container|form|icons?|links?|list|posts?|section|slot|thread|unit|wrap|wrapper)|"
+    r"disqus[-_]thread)(?:$|\s)",
+    re.IGNORECASE,
+)
+
+# End tags that pages may leave out: the elements that a start tag ends, if none of the others stands between.
+_CELLS, _TABLE_PARTS = {"td", "th"}, {"thead", "tbody", "tfoot", "tr", "td", "th"}
+_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), (_CELLS, {"table", "tr"})),
+    "tr": ({"tr", *_CELLS}, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_TABLE_PARTS, {"table"})),
+    **dict.fromkeys(("option", "optgroup"), ({"option"}, {"select"})),
+}
+_END_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
+    "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p",
+    "pre", "section", "table", "ul",
+}
+_PARAGRAPH = ({"p"}, {"button", "caption", "object", "table", "td", "th"})
+
 _BLOCKS = "page_id long, url string, host string, article boolean, blocks array<string>"
 
 
@@ -80,11 +105,26 @@ class _Blocks(HTMLParser):
         if text:
             self._state()[2].append(text)
 
+    def _end_open(self, ended: set[str], within: set[str]) -> None:
+        """Close the open elements ``ended``, up to the first of ``within``."""
+        cut = len(self._open)
+        for place in range(len(self._open) - 1, -1, -1):
+            tag = self._open[place][0]
+            if tag in within and tag not in ended:
+                break
+            if tag in ended:
+                cut = place
+        del self._open[cut:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._text.append(" ")
         if tag not in _INLINE:
             self.end_block()
+            if tag in _END_PARAGRAPH:
+                self._end_open(*_PARAGRAPH)
+            if tag in _ENDS:
+                self._end_open(*_ENDS[tag])
         if tag in _NO_END:
             return
         left_out, by_name, blocks = self._state()
@@ -99,7 +139,8 @@ class _Blocks(HTMLParser):
             left_out = by_name = False
         elif not left_out and tag not in ("html", "body"):
             # Names are separated by spaces, and so are the attributes here.
-            left_out = by_name = bool(_MARKED.search(" ".join(v for k, v in attrs if v and k in ("class", "id", "role"))))
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+            left_out = by_name = bool(_MARKED.search(names) or (blocks is not self.others and _MARKED_PART.search(names)))
         self._open.append((tag, left_out, by_name, blocks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -85,6 +85,26 @@ def test_articles_inside_elements_named_like_boilerplate():
     assert page_blocks("<aside class='menu'><article>Teaser</article></aside><p>Story") == (False, ["Story"])
 
 
+def test_end_tags_may_be_left_out():
+    pages = {
+        '<article><p class="share">Share this<p>Real text</article>': ["Real text"],
+        '<article><p class="share">Share this<ul><li class="ad">Buy<li>One<ul><li>Two</ul><li>Three</ul></article>': ["One", "Two", "Three"],
+        '<article><dl><dt class="promo">Win<dd>One<dt>Two</dl></article>': ["One", "Two"],
+        '<article><table><tr class="ad"><td>Buy<td>now<tr><td class="ad">Buy<td>One<table><tr><td>Two</table>Three<tr><th>Four</table></article>': [
+            "One", "Two", "Three", "Four"],
+        '<article><div class="ad"><p>Buy<p>now</div>Text<p>More</article>': ["Text", "More"],
+    }
+    for page, blocks in pages.items():
+        assert page_blocks(page) == (True, blocks)
+
+
+def test_containers_with_compound_names_inside_an_article():
+    for name in ('class="comment-list"', 'class="big ad-slot"', 'id="disqus_thread"', 'class="related_posts"'):
+        assert page_blocks(f"<article>Text<div {name}><p>Nice!</div><p>More</article>") == (True, ["Text", "More"])
+    for name in ("share-price", "commentary", "ad-hoc", "content-list", "sidebar-wrap"):
+        assert page_blocks(f"<article><div class='{name}'>Text</div></article>") == (True, ["Text"])
+
+
 def test_repeated_runs_are_removed_from_unmarked_pages(spark):
     notice = "This site uses small files to remember what you have read before"
     rows = [
