@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 
 WINDOW_TOKENS = 4096
 HISTORY_TOKENS = 1024
-#: Tokens are counted as one for so many characters, and a few for the template.
-TOKEN_CHARS = 4
-TEMPLATE_TOKENS = 5
 
 _START, _END = "<|im_start|>", "<|im_end|>"
+#: Bytes that the template adds to role and text, two line breaks among them.
+TEMPLATE_BYTES = len(_START) + len(_END) + 2
 
 
 def _escape(text: str) -> str:
@@ -40,19 +39,21 @@ def _unescape(text: str) -> str:
     return rf"regexp_replace({text}, r'<\\(\\*)\|', r'<$1|')"
 
 
-def _turns(conversations: DataFrame) -> DataFrame:
+def _turns(conversations: DataFrame, token_col: str | None) -> DataFrame:
     """Turns in their order with running token counts.
 
     ``at`` counts the tokens of earlier turns, the leading system turn not
     among them, and ``room`` is what a window has for new turns.
     """
+    counted = "cast(null as long)" if token_col is None else f"greatest(1, bigint(`{token_col}`))"
     named = conversations.selectExpr(
         "conv_id",
         "turn",
         # A role stands on a line of its own.
         f"replace(replace({_escape('coalesce(role, %s)' % repr(''))}, '%', '%25'), '\\n', '%0A') as role",
         f"{_escape('coalesce(text, %s)' % repr(''))} as text",
-    ).withColumn("tokens", F.expr(f"{TEMPLATE_TOKENS} + length(text) div {TOKEN_CHARS}"))
+        f"{counted} as tokens",
+    ).withColumn("tokens", F.expr(f"coalesce(tokens, {TEMPLATE_BYTES} + octet_length(role) + octet_length(text))"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     ordered = named.withColumn("place", F.row_number().over(order)).withColumn(
         "system_tokens", F.first(F.expr("if(role = 'system', tokens, 0)")).over(order)
@@ -62,7 +63,10 @@ def _turns(conversations: DataFrame) -> DataFrame:
 
 
 def format_conversations(
-    conversations: DataFrame, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS
+    conversations: DataFrame,
+    window_tokens: int = WINDOW_TOKENS,
+    history_tokens: int = HISTORY_TOKENS,
+    token_col: str | None = None,
 ) -> DataFrame:
     """Training windows of conversations given as ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -70,12 +74,17 @@ def format_conversations(
     ``text``, ``new_from`` (where new turns begin) and ``loss`` (start and end
     of every text under the loss mask), all in code points.
 
+    ``token_col`` names a column with the number of tokens of each turn as
+    written in the template.  Without it, or where it is null, a turn counts
+    as many tokens as it has UTF-8 bytes.  No byte-level tokenizer gives more,
+    so windows stay within their budget in any language.
+
     Turns are never cut; one that exceeds the budget has a window of its own.
     Null texts and roles are empty.  Turns with the same number follow each
     other in the order of role and text, repeated rows stay repeated, and rows
     with a null ``conv_id`` form one conversation.  Other columns are ignored.
     """
-    turns = _turns(conversations).withColumn(
+    turns = _turns(conversations, token_col).withColumn(
         "room", F.expr(f"greatest(1, {window_tokens} - {history_tokens} - system_tokens)")
     )
     # A turn that starts in one stretch of `room` tokens and ends in another has a window of its own.
