@@ -91,6 +91,11 @@ def encode_words(words: DataFrame, pieces: DataFrame, unigram: bool = False, fir
     return cut.selectExpr("word", f"{_PATH} as ids")
 
 
+def is_merge_table(pieces: DataFrame) -> bool:
+    """Whether the scores are those of a BPE model: whole numbers that count its merges."""
+    return pieces.where("score != floor(score)").isEmpty()
+
+
 def _words(text: str) -> str:
     """SQL array of the words of a text, spaces marked and one put in front."""
     marked = f"replace('{SPACE}' || {text}, ' ', '{SPACE}')"
@@ -101,9 +106,12 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     """``id_col`` and ``ids``, the same ids as the SentencePiece library gives for each text.
 
     Null and empty texts have no ids.  Every row is encoded by itself, also
-    where rows share an id.  Other columns are ignored.
+    where rows share an id.  Other columns are ignored.  An empty table gives
+    no rows.  Only BPE models are accepted; a unigram model raises an error.
     """
     pieces = piece_table(docs.sparkSession, model)
+    if not is_merge_table(pieces):
+        raise ValueError("the model is not a BPE model")
 
     def by_library(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         loaded = SentencePieceProcessor(model_file=model)

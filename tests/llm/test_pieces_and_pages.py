@@ -9,7 +9,7 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 from regloom.llm.html_text import covered_words, extract_text, page_blocks, repeated_runs
-from regloom.llm.pieces import decode, encode, encode_words
+from regloom.llm.pieces import decode, encode, encode_words, is_merge_table, piece_table
 
 TEXTS = [
     None, "", " ", "hello world", "  two  spaces ", "a\nb\n\n c", "Größe naïve coöperation", "emoji 👍🏽 日本語 テスト",
@@ -56,6 +56,11 @@ def test_unigram_path_has_the_highest_score(spark):
         assert "".join(got) == row.word and abs(sum(scores[p] for p in got) - best) < 1e-9
 
 
+def test_unigram_models_are_told_from_bpe_models(spark, tokenizers_dir):
+    assert is_merge_table(piece_table(spark, os.path.join(tokenizers_dir, "piece_bpe_32k.model")))
+    assert not is_merge_table(spark.createDataFrame([("a", 0, -1.0), ("b", 1, -3.27)], "piece string, id int, score double"))
+
+
 ARTICLE = (
     "<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a>Home</a></nav>"
     "<div class='ad'>Buy</div><article><h1>A &amp; B&nbsp;C</h1><p><b>One\n  two<br>three<p>Four <i>f</i>ive</p>"
