@@ -129,7 +129,8 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         f"a < b and array_max(zip_with(rest_a, rest_b, (x, y) -> {_largest_difference('x', 'y')})) <= {max_bits}"
         f" and bit_count(a ^ b) <= {max_bits}"
     )
-    return left.join(right, (left.key == right.key) & close).select("a", "b").distinct()
+    # Each fingerprint is here many times, which Spark's size estimate leaves out, so it would send the whole table to every task.
+    return left.join(right.hint("merge"), (left.key == right.key) & close).select("a", "b").distinct()
 
 
 def near_duplicates(

@@ -86,6 +86,13 @@ def test_no_near_pair_is_missed(spark, max_bits):
     assert sorted(map(tuple, got)) == want
 
 
+def test_search_never_sends_its_table_to_every_task(spark):
+    prints = spark.createDataFrame([(v,) for v in range(8)], "bits long")
+    found = near_fingerprints(prints)
+    assert len(found.collect()) == 24
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(make_rows(), SCHEMA)
     groups = {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()}
