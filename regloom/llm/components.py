@@ -24,7 +24,7 @@ def _star(edges: DataFrame, smaller_only: bool) -> DataFrame:
     if not smaller_only:
         near = near.union(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
     lowest = near.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("low"))
-    linked = near.join(lowest, "node")
+    linked = near.join(lowest.hint("merge"), "node")
     if smaller_only:
         linked = linked.select(F.explode(F.array("to", "node")).alias("node"), F.col("low").alias("to"))
     else:

@@ -155,11 +155,13 @@ def near_duplicates(
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     distinct = materialize(prints.groupBy("bits").agg(F.min(id_col).alias("first_id")), "fingerprint-groups")
     found = connected_components(near_fingerprints(distinct, max_bits))
-    members = distinct.join(found, distinct.bits == found.node, "left").select(
+    # All of these tables grow with the documents, so none is sent to every task.
+    members = distinct.join(found.hint("merge"), distinct.bits == found.node, "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("group")
     )
-    named = members.join(members.groupBy("group").agg(F.min("first_id").alias("component_id")), "group")
-    return prints.join(named.select("bits", "component_id"), "bits").select(
+    names = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    named = members.join(names.hint("merge"), "group").select("bits", "component_id")
+    return prints.join(named.hint("merge"), "bits").select(
         id_col, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -174,9 +176,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_duplicates(rows, "_row", text_col).select("_row", F.col("component_id").alias("_group"))
     named = rows.where(F.col(id_col).isNotNull()).select("_row", F.col(id_col).alias("_id"))
-    first = groups.join(named, "_row").groupBy("_group").agg(F.min(F.struct("_id", "_row")).alias("first"))
+    # Every document has a row here: merged, so that they don't all pass through the driver.
+    first = groups.join(named.hint("merge"), "_row").groupBy("_group").agg(F.min(F.struct("_id", "_row")).alias("first"))
     kept = first.select("first._row").union(rows.where(F.col(id_col).isNull()).select("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,6 +103,13 @@ def test_one_document_of_each_group_stays(spark):
     assert ids.count(None) == 1
 
 
+def test_documents_are_never_sent_to_every_task(spark):
+    docs = spark.createDataFrame(make_rows(), SCHEMA)
+    for result in near_duplicates(docs), drop_near_duplicates(docs):
+        assert result.collect()
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_different_documents_with_one_id_stay(spark):
     texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abc"]
     rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (2, texts[1]), (2, texts[2])]
