@@ -1,10 +1,10 @@
-"""SentencePiece encoding and decoding as joins on a table of pieces.
+"""SentencePiece encoding and decoding with a table of pieces.
 
 A text is a row of words, each with the spaces before it, and no piece reaches
 over the end of a word.  So every distinct word is encoded once.  Its lattice
-has an edge for each substring that is a piece: the substrings up to the
-longest piece's length are listed and joined with the piece table.  The edges
-of a word are then brought together and folded into its best path.
+has an edge for each substring that is in the piece table, and is folded into
+its best path.  The table is as small as the vocabulary: every task holds it and
+encodes the words of its own texts, so neither texts nor words are moved.
 
 Which path is best depends on the model.  A unigram model takes the one with
 the highest sum of scores (Viterbi).  A BPE model merges neighbours step by
@@ -15,20 +15,30 @@ with the highest sum; the fold replays these merges on the edges instead.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-
+import re
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import repeat
+from operator import add
+from struct import pack
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from regloom.session import materialize
-
 SPACE = "▁"
 #: Words up to this length are encoded through the lattice, longer ones by the library.
-LATTICE_CHARS = 60
+LATTICE_CHARS = 500
+#: Distinct words whose ids are kept at a time; it bounds the memory of a worker.
+KEPT_WORDS = 400_000
+#: Texts whose ids a task hands on together.
+_TEXTS = 256
 
-_EDGE = "start int, end int, score double, ids array<int>"
+_WORD = re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
@@ -44,28 +54,95 @@ def piece_table(spark: SparkSession, model: str) -> DataFrame:
     return spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "id", "score"]), "piece string, id int, score double")
 
 
-def _bits(start: str, end: str) -> str:
-    """SQL for a number with the bits from ``start`` up to, but not including, ``end``."""
-    return f"(shiftleft(1L, {end}) - shiftleft(1L, {start}))"
-
+_NO_EDGE = float("-inf")
 
-# The state of both folds is a set of cuts, bit i for a cut before character i.
-_INSIDE = _bits("e.start + 1", "e.end")
-_ENDS = "(shiftleft(1L, e.start) | shiftleft(1L, e.end))"
 
-# One merge for each character at most: the best piece that joins exactly two neighbours, the leftmost of equals.
-_MERGES = f"""aggregate(sequence(1, size), {_bits('0', 'size + 1')}, (cuts, step) -> coalesce(
-    get(transform(filter(edges, e ->
-        (cuts & {_ENDS}) = {_ENDS} and bit_count(cuts & {_INSIDE}) = 1), e -> cuts & ~{_INSIDE}), 0), cuts))"""
+def _merged(score_of: Callable[[str, float], float], word: str) -> list[str]:
+    """Pieces that are left when neighbours are merged, the best piece first and the leftmost of equals.
 
-# The best score and cuts of each prefix, from the edges that end where it ends.
-_VITERBI = """element_at(aggregate(sequence(1, size), array(struct(0d as score, 1L as cuts)), (best, i) -> best || array(
-    array_max(transform(filter(edges, e -> e.end = i), e -> struct(
-        best[e.start].score + e.score as score, best[e.start].cuts | shiftleft(1L, i) as cuts))))), -1).cuts"""
+    Only edges that join two neighbours are looked up.
+    """
+    parts = list(word)
+    scores = list(map(score_of, map(add, word, word[1:]), repeat(_NO_EDGE)))
+    while scores:
+        best = max(scores)
+        if best == _NO_EDGE:
+            break
+        at = scores.index(best)
+        del scores[at]
+        joined = parts[at] = parts[at] + parts.pop(at + 1)
+        if at:
+            scores[at - 1] = score_of(parts[at - 1] + joined, _NO_EDGE)
+        if at < len(scores):
+            scores[at] = score_of(joined + parts[at + 1], _NO_EDGE)
+    return parts
+
+
+def _highest_sum(score_of: Callable[[str, float], float], longest: int, unknown: float, word: str) -> list[str]:
+    """Pieces of the path with the highest sum of scores; a character that is no piece counts ``unknown``."""
+    best: list[tuple[float, list[str]]] = [(0.0, [])]
+    for end in range(1, len(word) + 1):
+        paths = []
+        for start in range(max(0, end - longest), end):
+            score = score_of(word[start:end], unknown if start == end - 1 else _NO_EDGE)
+            paths.append((best[start][0] + score, [*best[start][1], word[start:end]]))
+        best.append(max(paths))
+    return best[-1][1]
+
+
+class _PieceIds(dict):
+    """Id of each piece as little-endian 32-bit bytes; of other characters, the ids of their UTF-8 bytes."""
+
+    def __init__(self, pieces: pd.DataFrame, first_byte: int):
+        super().__init__(zip(pieces["piece"], (pack("<i", i) for i in pieces["id"].tolist())))
+        self.first_byte = first_byte
+
+    def __missing__(self, letter: str) -> bytes:
+        return b"".join(pack("<i", byte + self.first_byte) for byte in letter.encode())
+
+
+class _WordIds(dict):
+    """Ids of words as little-endian 32-bit bytes, worked out on first use."""
+
+    def __init__(
+        self, pieces: pd.DataFrame, unigram: bool = False, first_byte: int = 3, encode_long: Callable[[str], bytes] | None = None
+    ):
+        self.ids_of = _PieceIds(pieces, first_byte).__getitem__
+        score_of = dict(zip(pieces["piece"], pieces["score"].tolist())).get
+        longest, unknown = int(pieces["piece"].str.len().max()), float(pieces["score"].min()) - 10
+        self.fold = partial(_highest_sum, score_of, longest, unknown) if unigram else partial(_merged, score_of)
+        self.encode_long = encode_long
+        # No piece reaches over two neighbours that are in none, such as a letter and a comma.
+        self.neighbours = {piece[i : i + 2] for piece in pieces["piece"] for i in range(len(piece) - 1)}
+
+    def __missing__(self, word: str) -> bytes:
+        if self.encode_long and len(word) > LATTICE_CHARS:
+            return self.encode_long(word)
+        if len(word) > 1 and word[-2:] not in self.neighbours:
+            found = self[word[:-1]] + self[word[-1]]
+        else:
+            found = b"".join(map(self.ids_of, self.fold(word)))
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        self[word] = found
+        return found
+
+
+def _encoded(rows: DataFrame, column: str, encoder: Callable[[], Callable[[str], bytes]]) -> DataFrame:
+    """The first column of ``rows`` and the ``ids`` of the texts in ``column``; each task makes its ``encoder`` once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_text = encoder()
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(at, _TEXTS)
+                found = [encode_text(text or "") for text in part.column(column).to_pylist()]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], names=[part.schema.names[0], "ids"])
 
-_PATH = f"""flatten(transform(array_sort(transform(
-    filter(edges, e -> (cuts & {_ENDS}) = {_ENDS} and (cuts & {_INSIDE}) = 0),
-    e -> struct(e.start, e.ids))), e -> e.ids))"""
+    kept = rows.schema[0]
+    return rows.mapInArrow(run, StructType([kept, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, unigram: bool = False, first_byte: int = 3) -> DataFrame:
@@ -75,20 +152,8 @@ def encode_words(words: DataFrame, pieces: DataFrame, unigram: bool = False, fir
     A character that is no piece becomes the pieces of its UTF-8 bytes, whose
     ids begin at ``first_byte``.
     """
-    longest, lowest = pieces.agg(F.max(F.length("piece")), F.min("score")).first()
-    sized = words.distinct().withColumn("size", F.length("word"))
-    spans = f"""explode(flatten(transform(sequence(0, size - 1), i ->
-        transform(sequence(i + 1, least(size, i + {longest})), j -> struct(i as start, j as end)))))"""
-    listed = sized.selectExpr("word", "size", f"{spans} as span").selectExpr(
-        "word", "size", "span.*", "substr(word, span.start + 1, span.end - span.start) as piece"
-    )
-    octets = f"transform(regexp_extract_all(hex(piece), '..', 0), x -> int(conv(x, 16, 10)) + {first_byte})"
-    edges = listed.join(F.broadcast(pieces), "piece", "left").where("id is not null or end = start + 1")
-    edge = F.expr(f"struct(-coalesce(score, {lowest - 10}) as cost, start, end, coalesce(score, {lowest - 10}) as score, "
-                  f"if(id is null, {octets}, array(id)) as ids)")
-    lattice = edges.groupBy("word", "size").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    cut = lattice.withColumn("cuts", F.expr(_VITERBI if unigram else _MERGES))
-    return cut.selectExpr("word", f"{_PATH} as ids")
+    table = pieces.toPandas()
+    return _encoded(words.distinct(), "word", lambda: _WordIds(table, unigram, first_byte).__getitem__)
 
 
 def is_merge_table(pieces: DataFrame) -> bool:
@@ -96,12 +161,6 @@ def is_merge_table(pieces: DataFrame) -> bool:
     return pieces.where("score != floor(score)").isEmpty()
 
 
-def _words(text: str) -> str:
-    """SQL array of the words of a text, spaces marked and one put in front."""
-    marked = f"replace('{SPACE}' || {text}, ' ', '{SPACE}')"
-    return f"if({text} = '', cast(array() as array<string>), regexp_extract_all({marked}, r'\\n|{SPACE}*[^{SPACE}\\n]+|{SPACE}+', 0))"
-
-
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``ids``, the same ids as the SentencePiece library gives for each text.
 
@@ -112,35 +171,20 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     pieces = piece_table(docs.sparkSession, model)
     if not is_merge_table(pieces):
         raise ValueError("the model is not a BPE model")
+    table = pieces.toPandas()
 
-    def by_library(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoder() -> Callable[[str], bytes]:
         loaded = SentencePieceProcessor(model_file=model)
-        for batch in batches:
-            # The library puts a space in front; here it stands behind a line break, which is one piece or more.
-            skip = len(loaded.encode("\n"))
-            ids = [loaded.encode("\n" + w.replace(SPACE, " "))[skip:] for w in batch["word"]]
-            yield batch.assign(ids=ids)
-
-    # Words are brought back together by row, so the numbers of the rows are stored and never drawn anew.
-    numbered = docs.select(
-        F.monotonically_increasing_id().alias("number"),
-        F.col(id_col).alias("id"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-    )
-    texts = materialize(numbered, "texts")
-    placed = texts.selectExpr("number", "id", f"posexplode({_words('text')}) as (place, word)")
-    # A document has each of its words once, with all places.
-    held = placed.groupBy("number", "id", "word").agg(F.collect_list("place").alias("places"))
-    words = materialize(placed.select("word").distinct(), "words")
-    short = encode_words(words.where(f"length(word) <= {LATTICE_CHARS}"), pieces)
-    long = words.where(f"length(word) > {LATTICE_CHARS}").mapInPandas(by_library, "word string, ids array<int>")
-    known = materialize(short.union(long), "encoded-words")
-    found = held.join(known, "word").groupBy("number", "id").agg(F.collect_list(F.struct("places", "ids")).alias("found"))
-    ordered = """transform(array_sort(flatten(transform(found, f -> transform(f.places, p -> struct(p as place, f.ids as ids))))),
-        x -> x.ids)"""
-    encoded = found.selectExpr("id", f"flatten({ordered}) as ids")
-    empty = texts.where("text = ''").selectExpr("id", "cast(array() as array<int>) as ids")
-    return encoded.union(empty).withColumnRenamed("id", id_col)
+        # The library puts a space in front; here it stands behind a line break, which is one piece or more.
+        skip = len(loaded.encode("\n"))
+
+        def by_library(word: str) -> bytes:
+            return np.array(loaded.encode("\n" + word.replace(SPACE, " "))[skip:], dtype="<i4").tobytes()
+
+        ids_of = _WordIds(table, encode_long=by_library).__getitem__
+        return lambda text: b"".join(map(ids_of, _WORD.findall(SPACE + text.replace(" ", SPACE)))) if text else b""
+
+    return _encoded(docs.select(F.col(id_col), F.col(text_col).alias("_text")), "_text", encoder)
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:

@@ -40,6 +40,13 @@ def test_rows_that_share_an_id_are_encoded_by_themselves(spark, tokenizers_dir):
     assert sorted((str(r.doc_id), list(r.ids)) for r in got) == sorted((str(i), plain.encode(t)) for i, t in rows)
 
 
+def test_texts_are_encoded_where_they_are(spark, tokenizers_dir):
+    docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string").repartition(3)
+    encoded = encode(docs, os.path.join(tokenizers_dir, "piece_bpe_32k.model"))
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Repartition") == 1 and not any(moved in plan for moved in ("Join", "Aggregate", "Relation", "Generate"))
+
+
 def test_unigram_path_has_the_highest_score(spark):
     scores = {"a": -1.0, "b": -1.5, "c": -2.0, "ab": -2.0, "bc": -1.2, "abc": -4.0, "ca": -2.5, "cab": -3.0}
     pieces = spark.createDataFrame([(p, i, s) for i, (p, s) in enumerate(scores.items())], "piece string, id int, score double")
