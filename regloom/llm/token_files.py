@@ -209,7 +209,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 held = memoryview(content)
                 file = TokenFile(lambda at, size, held=held: bytes(held[at : at + size]))
                 starts = file.doc_starts()
-                sums = [zlib.crc32(file.slice(a, b)) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
+                ids = file.slice(0, file.tokens)
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
                 yield pd.DataFrame(
                     {
                         "doc_id": file.doc_ids(),
