@@ -126,3 +126,10 @@ def test_constants_without_a_clear_value(spark):
     lines = [r.line for r in header_lines(constants, registers.select("workbook_id").distinct()).orderBy("key").collect()]
     assert lines[0] == "#pragma once" and "#define UART_C_TX_EN_MASK 0x30ULL" in lines and lines[-1] == ""
     assert "/* UART_CTRL_ADDR has no clear value */" in lines
+
+
+def test_documents_number_only_their_own_registers(spark, folder):
+    analysis = q.analyze(spark, folder)
+    numbered = {(r.workbook_id, r.sheet) for r in analysis.document_chain.heads.collect()}
+    assert numbered == {(r.workbook_id, r.block) for r in analysis.block_registers.collect()}
+    assert numbered < {(r.workbook_id, r.sheet) for r in analysis.chain.heads.collect()}
