@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regloom.functions.access import is_known_code
+from regloom.session import materialize
 
 # Heavy-hitter bounds for field names, as shares of all named fields: every
 # name at or above REPORT_SHARE is listed and none below OMIT_SHARE.
@@ -54,8 +55,9 @@ def frequent_field_names(fields: DataFrame) -> DataFrame:
     below OMIT_SHARE.
     """
     named = fields.filter(F.col("field").isNotNull())
-    counts = named.groupBy("field").agg(F.count(F.lit(1)).alias("est_count"))
-    total = named.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
+    # Stored, so that the fields are worked out once for both the counts and their sum.
+    counts = materialize(named.groupBy("field").agg(F.count(F.lit(1)).alias("est_count")), "field-names")
+    total = counts.agg(F.sum("est_count").alias("_n")).withColumn("_k", F.lit(1))
     cut = (REPORT_SHARE + OMIT_SHARE) / 2
     return (
         counts.withColumn("_k", F.lit(1))

@@ -10,6 +10,7 @@ import pytest
 from builders import ADDRESS_HEADER, REGISTER_HEADER, VENDOR_HEADER, corpus_from_workbooks
 
 from regloom.operators.firmware import firmware_constants, header_lines
+from regloom.operators.reports import frequent_field_names
 from regloom.plans import queries as q
 from regloom.sources.tables import TABLES
 
@@ -133,3 +134,11 @@ def test_documents_number_only_their_own_registers(spark, folder):
     numbered = {(r.workbook_id, r.sheet) for r in analysis.document_chain.heads.collect()}
     assert numbered == {(r.workbook_id, r.block) for r in analysis.block_registers.collect()}
     assert numbered < {(r.workbook_id, r.sheet) for r in analysis.chain.heads.collect()}
+
+
+def test_field_names_are_counted_once(spark):
+    fields = spark.createDataFrame([("en",), ("en",), (None,), ("mode",)], "field string")
+    found = frequent_field_names(fields)
+    assert {tuple(r) for r in found.collect()} == {("en", 2), ("mode", 1)}
+    # Counts and their sum come from the stored counts, not from the fields.
+    assert found.inputFiles() and all("field-names" in file for file in found.inputFiles())
