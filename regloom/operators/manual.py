@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from regloom.operators.ipxact import CLOSE, CONTENT, OPEN, escape, place_key
 from regloom.operators.ordered import DEFAULT_CHUNK_ROWS, forward_fill
+from regloom.session import materialize
 
 _SHEET = ["workbook_id", "sheet"]
 _CELLS = ("addr", "reg", "field", "bit", "width", "attribute", "default")
@@ -25,24 +26,38 @@ COLUMNS = (
 _SHOWN = ("field", "bit_offset", "bit_width", "access", "reset", "description")
 
 
+def _is_note() -> Column:
+    return reduce(Column.__and__, [F.col(c).isNull() for c in _CELLS])
+
+
 def row_descriptions(register_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """``description`` of each row that is not a note, with the notes below it on lines of their own.
 
-    Null if neither the row nor its notes have one.  Exact copies of a row
-    count once, and notes above a sheet's first other row are left out.
+    Rows without any text are left out.  Exact copies of a row count once, and
+    notes above a sheet's first other row are left out.  Only sheets with
+    notes are put in order; elsewhere a row's own description is all there is.
+    """
+    noted = materialize(register_rows.where(_is_note()).select(*_SHEET).distinct(), "noted-sheets")
+    above = F.when(~_is_note(), F.col("row_no")).alias("_above")
+    rows = register_rows.select(*_SHEET, "row_no", above, "description").join(noted, _SHEET, "left_semi")
+    placed = forward_fill(rows, _SHEET, "row_no", ["_above"], chunk_rows, copies=True)
+    texts = placed.where("_above is not null and description is not null").groupBy(*_SHEET, "_above").agg(
+        F.array_sort(F.collect_list(F.struct("row_no", "description"))).alias("_texts")
+    )
+    joined = texts.select(*_SHEET, F.col("_above").alias("row_no"), F.array_join("_texts.description", "\n").alias("description"))
+    own = register_rows.where("description is not null").select(*_SHEET, "row_no", "description")
+    return joined.unionByName(own.join(noted, _SHEET, "left_anti").distinct())
+
+
+def describe_fields(fields: DataFrame, register_rows: DataFrame) -> DataFrame:
+    """The fields of the documents with their descriptions, without those that only repeat a field for a note.
+
+    ``register_rows`` are the rows that the fields come from.
     """
-    is_note = reduce(Column.__and__, [F.col(c).isNull() for c in _CELLS])
-    rows = register_rows.select(*_SHEET, "row_no", F.when(~is_note, F.col("row_no")).alias("_above"), "description")
-    placed = forward_fill(rows, _SHEET, "row_no", ["_above"], chunk_rows, copies=True).where("_above is not null")
-    written = F.when(F.col("description").isNotNull(), F.struct("row_no", "description"))
-    texts = placed.groupBy(*_SHEET, "_above").agg(F.array_sort(F.collect_list(written)).alias("_texts"))
-    joined = F.array_join(F.col("_texts.description"), "\n")
-    return texts.select(*_SHEET, F.col("_above").alias("row_no"), F.when(F.size("_texts") > 0, joined).alias("description"))
-
-
-def describe_fields(fields: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """The fields of the documents with their descriptions, without those that only repeat a field for a note."""
-    return fields.join(descriptions.withColumnRenamed("sheet", "block"), ["workbook_id", "block", "row_no"])
+    place = ["workbook_id", "block", "row_no"]
+    notes = register_rows.where(_is_note()).select("workbook_id", F.col("sheet").alias("block"), "row_no")
+    texts = row_descriptions(register_rows).withColumnRenamed("sheet", "block")
+    return fields.join(notes, place, "left_anti").join(texts, place, "left")
 
 
 def _text(value: Column | str) -> Column:

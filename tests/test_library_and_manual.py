@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import os
 
-from builders import ADDRESS_HEADER, REGISTER_HEADER, VENDOR_HEADER, corpus_from_workbooks, golden_workbook
+from builders import ADDRESS_HEADER, REGISTER_HEADER, VENDOR_HEADER, corpus_from_workbooks, golden_workbook, register_rows
 from test_documents_and_merges import ROOT, listing
 from test_files import xlsx
 
+from regloom.operators.manual import row_descriptions
 from regloom.plans import queries as q
 from regloom.plans.library import find_components, publish
 from regloom.session import output_root
@@ -88,6 +89,17 @@ def test_manual_joins_notes_to_their_field(spark, tmp_path):
     assert places == sorted(places) and page.count("<h2>regs</h2>") == 2 and page.count("<table>") == page.count("</table>") == 6
 
 
+def test_only_sheets_with_notes_are_put_in_order(spark):
+    note = (None,) * 7
+    sheets = {
+        "plain": [("0x0", "a", "f", "[0]", "1", "RW", "0", "own"), ("0x4", "b", "g", "[0]", "1", "RW", "0")],
+        "noted": [("0x0", "a", "f", "[0]", "1", "RW", "0"), (*note, "below"), ("0x4", "b", "g", "[0]", "1", "RW", "0")],
+    }
+    rows = register_rows(spark, sheets)
+    found = row_descriptions(rows.union(rows)).collect()
+    assert {(r.sheet, r.row_no, r.description) for r in found} == {("plain", 0, "own"), ("noted", 0, "below")} and len(found) == 2
+
+
 def test_unusable_values_are_found(spark, tmp_path):
     rows = [
         ("0x0", "ct rl", "Größe", "[7:1]", "7", "RW", " 0xF_F\n", None),
